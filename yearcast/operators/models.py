@@ -81,8 +81,13 @@ def glm(overrides: Mapping[str, Any] | None = None) -> GeneralizedLinearRegressi
 
 
 def forest(seed: int = DEFAULT_SEED, overrides: Mapping[str, Any] | None = None) -> RandomForestRegressor:
-    """Random-forest regressor on the indexed feature vector."""
-    return RandomForestRegressor(featuresCol=INDEXED_COL, labelCol="label", seed=seed, **_merged(FOREST, overrides))
+    """Random-forest regressor on the indexed feature vector.
+
+    Node ids are cached per row rather than shipping the growing forest to executors on
+    every level, which matters for deep trees on large inputs; the trees are the same.
+    """
+    params = _merged({**FOREST, "cacheNodeIds": True}, overrides)
+    return RandomForestRegressor(featuresCol=INDEXED_COL, labelCol="label", seed=seed, **params)
 
 
 def boosted_trees(seed: int = DEFAULT_SEED, overrides: Mapping[str, Any] | None = None) -> GBTRegressor:

@@ -164,7 +164,7 @@ def save_model_new(spark: SparkSession, root: str) -> DataFrame:
 def load_model_and_score(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest pipeline, save and reload it, and score test lines with both copies."""
     ensure_checkpoint_dir(spark)
-    train, test = training.load_splits(spark, root)
+    train, test = training.load_splits(spark, root, known_only=True)
     model = M.tree_pipeline(M.forest()).fit(train)
     path = store.entry_path(fresh_folder(spark, "model-store"), "RandomForest_reload_check")
     store.save_pipeline(model, path, overwrite=False)

@@ -46,10 +46,21 @@ class JobResult:
 
 
 def load_splits(
-    spark: SparkSession, root: str, threshold: float | None = None, partitions: int | None = None
+    spark: SparkSession,
+    root: str,
+    threshold: float | None = None,
+    partitions: int | None = None,
+    known_only: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Valid current train and test lines above an optional threshold; train laid out for fitting."""
+    """Valid current train and test lines above an optional threshold; train laid out for fitting.
+
+    With `known_only`, training rows of unknown year (label 0) are left out: a tree
+    isolates them in leaves that predict year 0 and drags nearby test rows towards it.
+    Test rows are never filtered beyond the threshold.
+    """
     train = line_source.above(line_source.valid_current_lines(spark, root, "train"), threshold)
+    if known_only:
+        train = line_source.known_years(train)
     test = line_source.above(line_source.valid_current_lines(spark, root, "test"), threshold)
     return M.persisted(M.training_input(train, partitions)), test
 
@@ -158,7 +169,7 @@ def _tree_job(
     width: float,
 ) -> JobResult:
     ensure_checkpoint_dir(spark)
-    train, test = load_splits(spark, root, threshold)
+    train, test = load_splits(spark, root, threshold, known_only=True)
     indexing = fit_indexed(train)
     train_indexed = M.persisted(indexing.transform(train))
     result = fit_tree(indexing, train_indexed, regressor)
@@ -204,7 +215,7 @@ def fit_and_predict(
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit indexer and tree regressor as one unit; predictions for valid test lines."""
     ensure_checkpoint_dir(spark)
-    train, test = load_splits(spark, root, threshold)
+    train, test = load_splits(spark, root, threshold, known_only=True)
     model = M.tree_pipeline(regressor).fit(train)
     return model, M.predictions(model, test)
 
@@ -234,7 +245,7 @@ def depth_sweep(
     candidate forests are submitted as concurrent Spark jobs that share them.
     """
     ensure_checkpoint_dir(spark)
-    train, test = load_splits(spark, root, threshold)
+    train, test = load_splits(spark, root, threshold, known_only=True)
     indexing = fit_indexed(train)
     train_indexed = M.persisted(indexing.transform(train))
     test_indexed = M.persisted(indexing.transform(test))
@@ -292,7 +303,7 @@ def grid_search(
     holds no unseen category. Ties go to the earlier depth in the grid.
     """
     ensure_checkpoint_dir(spark)
-    train, _ = load_splits(spark, root)
+    train, _ = load_splits(spark, root, known_only=True)
     indexing = fit_indexed(train)
     assigned = train_validation_split(indexing.transform(train), ratio, seed)
     fit_part = M.persisted(assigned.where(F.col("share") == "train"))

@@ -140,6 +140,15 @@ def above(df: DataFrame, threshold: float | None, column: str = "label") -> Data
     return df.where(F.col(column) > F.lit(float(threshold)))
 
 
+# Year 0 marks a record whose year is unknown.
+UNKNOWN_YEAR = 0.0
+
+
+def known_years(df: DataFrame, column: str = "label") -> DataFrame:
+    """Drop records whose year is unknown (label 0); they cannot teach a year regressor."""
+    return df.where(F.col(column) != F.lit(UNKNOWN_YEAR))
+
+
 def from_year(df: DataFrame, lowest: int, column: str = "label") -> DataFrame:
     """Keep rows whose label is at least `lowest` (inclusive)."""
     return df.where(F.col(column) >= F.lit(float(lowest)))
