@@ -14,7 +14,6 @@ from yearcast.functions.lines import (
     is_blank,
     is_numeric_line,
     label_field,
-    normalized_fields,
     parse_doubles,
 )
 
@@ -30,6 +29,5 @@ __all__ = [
     "is_blank",
     "is_numeric_line",
     "label_field",
-    "normalized_fields",
     "parse_doubles",
 ]

@@ -12,19 +12,15 @@ from pyspark.sql import functions as F
 
 from yearcast.functions.numbers import DECIMAL_NUMBER
 
-_NUMERIC_LINE = rf"^{DECIMAL_NUMBER}(?:,{DECIMAL_NUMBER})*+\z"
+_FIELD = rf"[ \t]*+{DECIMAL_NUMBER}[ \t]*+"
+_NUMERIC_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER_ONLY = rf"^{DECIMAL_NUMBER}\z"
 
 
 def clean_line(line: Column) -> Column:
-    """Drop one trailing carriage return, then any trailing commas."""
-    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r",+\z", "")
-
-
-def normalized_fields(cleaned: Column) -> Column:
-    """Cleaned text with spaces and tabs around every field removed."""
-    inner = F.regexp_replace(cleaned, r"[ \t]*,[ \t]*", ",")
-    return F.regexp_replace(inner, r"^[ \t]+|[ \t]+\z", "")
+    """Drop one trailing carriage return, then any trailing commas (string functions, no regex)."""
+    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.rtrim(no_cr, F.lit(","))
 
 
 def field_count(cleaned: Column) -> Column:
@@ -34,17 +30,21 @@ def field_count(cleaned: Column) -> Column:
 
 def is_blank(cleaned: Column) -> Column:
     """True when a cleaned line holds nothing but spaces or tabs."""
-    return cleaned.rlike(r"^[ \t]*\z")
+    return F.btrim(cleaned, F.lit(" \t")) == F.lit("")
 
 
-def is_numeric_line(normalized: Column) -> Column:
-    """True when every field of a normalized line is a plain decimal number."""
-    return normalized.rlike(_NUMERIC_LINE)
+def is_numeric_line(cleaned: Column) -> Column:
+    """True when every field of a cleaned line, spaces and tabs around it aside, is a plain decimal number."""
+    return cleaned.rlike(_NUMERIC_LINE)
 
 
-def parse_doubles(normalized: Column) -> Column:
-    """All fields of a normalized, numeric line as `array<double>`."""
-    return F.split(normalized, ",", -1).try_cast("array<double>")
+def parse_doubles(cleaned: Column) -> Column:
+    """All fields of a cleaned line as `array<double>`; a field that is not a number is null.
+
+    The cast ignores the spaces and tabs around each field. Lines that passed
+    `is_numeric_line` parse completely.
+    """
+    return F.split(cleaned, ",", -1).try_cast("array<double>")
 
 
 def label_field(line: Column) -> Column:

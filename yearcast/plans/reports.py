@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearcast.functions.lines import label_field
 from yearcast.operators import errors, labels, metrics, requests
 from yearcast.plans import ingest
 from yearcast.plans.workspace import fresh_folder
@@ -282,8 +283,11 @@ def baseline_mean_job(spark: SparkSession, root: str, threshold: float = BASELIN
     """Mean-year baseline on label-only reads of current lines above the threshold."""
 
     def kept_labels(table: str) -> DataFrame:
-        current = line_source.current_lines(read_table(spark, root, table))
-        return line_source.above(line_source.scan_labels(current), threshold)
+        # The label is read before picking current rows, so only a double crosses the network.
+        lines = read_table(spark, root, table)
+        labelled = lines.select("file_name", "line_no", "landed_at", label_field(F.col("line")).alias("label"))
+        current = line_source.current_lines(labelled, payload=("label",)).where(F.col("label").isNotNull())
+        return line_source.above(current, threshold)
 
     return labels.baseline_report(kept_labels("train_lines"), kept_labels("test_lines"), threshold)
 

@@ -321,7 +321,7 @@ def grid_search(
         fit_part.unpersist()
         held_out.unpersist()
     ranked = sorted(rows, key=lambda r: (r[2] is None, r[2], r[0]))
-    best_index, best_depth, best_rmse = ranked[0]
+    _, best_depth, best_rmse = ranked[0]
     candidates = spark.createDataFrame(rows, "grid_index int, depth int, validation_rmse double")
     model = indexing
     if refit:
@@ -329,7 +329,6 @@ def grid_search(
         model = fit_tree(indexing, train_indexed, M.forest(seed, {**(overrides or {}), "maxDepth": best_depth})).model
         train_indexed.unpersist()
     train.unpersist()
-    del best_index
     return TuningResult(candidates, best_depth, best_rmse, model, indexing)
 
 

@@ -22,7 +22,6 @@ from yearcast.functions.lines import (
     is_blank,
     is_numeric_line,
     label_field,
-    normalized_fields,
     parse_doubles,
 )
 from yearcast.sources.tables import SPLIT_TABLES, read_table
@@ -40,18 +39,31 @@ def read_both_splits(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def current_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS) -> DataFrame:
+def current_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, payload: tuple[str, ...] = ("line",)) -> DataFrame:
     """Latest delivery of every line: the row with the greatest `landed_at` per key.
 
     Rows equal in key and `landed_at` are copies, so identical rows collapse to one.
-    Repeated line texts at different positions stay separate rows.
+    Repeated line texts at different positions stay separate rows. `payload` names the
+    columns carried along (the raw `line` by default, or values already derived from it,
+    which then cross the network instead of the text).
+
+    Plan: the latest `landed_at` per key is a hash aggregate over the key columns only;
+    the lines meet it in a shuffled hash join (no sort of the line text), and the final
+    distinct reuses the join's partitioning, so the payload crosses the network once.
     """
-    latest = lines.groupBy(*keys).agg(F.max(F.struct("landed_at", "line")).alias("_latest"))
-    return latest.select(*keys, F.col("_latest.line").alias("line"), F.col("_latest.landed_at").alias("landed_at"))
+    latest = lines.groupBy(*keys).agg(F.max("landed_at").alias("_latest"))
+    matched = lines.join(
+        latest.hint("shuffle_hash"),
+        # `>=` against the maximum is equality, but keeps the join keyed on the line key alone,
+        # so the aggregate's partitioning is reused.
+        [lines[k] == latest[k] for k in keys] + [lines["landed_at"] >= latest["_latest"]],
+        "left_semi",
+    )
+    return matched.select(*keys, *payload, "landed_at").dropDuplicates()
 
 
-def _reason(cleaned: Column, normalized: Column, n_fields: Column, width: int | None) -> Column:
-    reason = F.when(is_blank(cleaned), F.lit(BLANK)).when(~is_numeric_line(normalized), F.lit(NOT_NUMERIC))
+def _reason(cleaned: Column, n_fields: Column, width: int | None) -> Column:
+    reason = F.when(is_blank(cleaned), F.lit(BLANK)).when(~is_numeric_line(cleaned), F.lit(NOT_NUMERIC))
     if width is not None:
         reason = reason.when(n_fields != width + 1, F.lit(WIDTH))
     return reason
@@ -60,20 +72,23 @@ def _reason(cleaned: Column, normalized: Column, n_fields: Column, width: int |
 def classify_lines(lines: DataFrame, width: int | None = DEFAULT_WIDTH) -> DataFrame:
     """Add `reason` (null for a valid line), `n_fields`, `label` and `features`.
 
+    `label` and `features` are meaningful only where `reason` is null.
+
     With `width=None` any width of two or more fields is accepted, as the original
     loader did; a single numeric field is then rejected as `width`.
     """
-    staged = lines.withColumn("_cleaned", clean_line(F.col("line"))).withColumn("_norm", normalized_fields(F.col("_cleaned")))
+    staged = lines.withColumn("_cleaned", clean_line(F.col("line")))
     staged = staged.withColumn("n_fields", field_count(F.col("_cleaned")).cast("int"))
-    reason = _reason(F.col("_cleaned"), F.col("_norm"), F.col("n_fields"), width)
+    reason = _reason(F.col("_cleaned"), F.col("n_fields"), width)
     if width is None:
         reason = reason.when(F.col("n_fields") < 2, F.lit(WIDTH))
     staged = staged.withColumn("reason", reason)
-    values = F.when(F.col("reason").isNull(), parse_doubles(F.col("_norm")))
-    staged = staged.withColumn("_values", values)
+    # Parsing does not wait on the validity test, so a later filter on `reason` does not
+    # evaluate the validity regex a second time; rejected rows are never read as records.
+    staged = staged.withColumn("_values", parse_doubles(F.col("_cleaned")))
     return staged.withColumn("label", F.col("_values")[0]).withColumn(
         "features", F.slice(F.col("_values"), 2, F.size(F.col("_values")) - 1)
-    ).drop("_cleaned", "_norm", "_values")
+    ).drop("_cleaned", "_values")
 
 
 def labelled_rows(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
