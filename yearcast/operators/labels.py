@@ -77,6 +77,39 @@ def feature_slot_profile(labelled: DataFrame) -> DataFrame:
     )
 
 
+def feature_drift(labelled_splits: DataFrame) -> DataFrame:
+    """Per feature slot: train and test mean and sample stddev, and their standardized mean difference.
+
+    `smd` = (test mean - train mean) / sqrt((train variance + test variance) / 2), null
+    when both variances are 0. One `Summarizer` aggregation per split; only the two
+    summary rows are unpacked into slots.
+    """
+    summaries = labelled_splits.groupBy("split").agg(
+        Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("s")
+    )
+    per_split = summaries.select(
+        "split",
+        F.posexplode(
+            F.arrays_zip(vector_to_array(F.col("s.mean")).alias("mean"), vector_to_array(F.col("s.std")).alias("std"))
+        ).alias("i", "stats"),
+    )
+    wide = per_split.groupBy("i").agg(
+        F.max(F.when(F.col("split") == "train", F.col("stats.mean"))).alias("train_mean"),
+        F.max(F.when(F.col("split") == "test", F.col("stats.mean"))).alias("test_mean"),
+        F.max(F.when(F.col("split") == "train", F.col("stats.std"))).alias("train_stddev"),
+        F.max(F.when(F.col("split") == "test", F.col("stats.std"))).alias("test_stddev"),
+    )
+    pooled = F.sqrt((F.col("train_stddev") ** 2 + F.col("test_stddev") ** 2) / 2)
+    return wide.select(
+        (F.col("i") + 1).cast("int").alias("slot"),
+        "train_mean",
+        "test_mean",
+        "train_stddev",
+        "test_stddev",
+        F.when(pooled > 0, (F.col("test_mean") - F.col("train_mean")) / pooled).alias("smd"),
+    )
+
+
 def repeated_records(labelled: DataFrame) -> DataFrame:
     """Records (equal label and features) that occur at two or more positions.
 

@@ -267,6 +267,11 @@ def feature_slot_profile(spark: SparkSession, root: str) -> DataFrame:
     return labels.feature_slot_profile(_train(spark, root))
 
 
+def feature_drift_by_split(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature slot: how far the test split's mean sits from the train split's, in pooled stddevs."""
+    return labels.feature_drift(line_source.valid_current_splits(spark, root))
+
+
 def label_mean(spark: SparkSession, root: str, threshold: float | None = None) -> DataFrame:
     """Mean year of training records above an optional threshold."""
     return labels.label_mean(line_source.above(_train(spark, root), threshold), threshold)
