@@ -153,10 +153,20 @@ def fit(pipeline: Pipeline, train: DataFrame) -> FitResult:
 
 
 def persisted(df: DataFrame) -> DataFrame:
-    """Persist training rows in memory, spilling to disk, for repeated passes."""
+    """Persist rows in memory, spilling to disk, for repeated passes."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def reliable(df: DataFrame) -> DataFrame:
+    """Write rows once to the shared checkpoint folder, then persist them for repeated passes.
+
+    Learners make many passes over their input. With the lineage cut at a reliable
+    checkpoint, losing an executor costs a re-read of the checkpoint files instead of a
+    re-run of the shuffles that produced the rows. Partitioning and row order are kept.
+    """
+    return persisted(df.checkpoint(eager=True))
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Append `prediction` to every row, keeping all rows and input columns."""
     return model.transform(rows)

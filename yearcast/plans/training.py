@@ -62,7 +62,8 @@ def load_splits(
     if known_only:
         train = line_source.known_years(train)
     test = line_source.above(line_source.valid_current_lines(spark, root, "test"), threshold)
-    return M.persisted(M.training_input(train, partitions)), test
+    ensure_checkpoint_dir(spark)
+    return M.reliable(M.training_input(train, partitions)), test
 
 
 def report_frames(scored: DataFrame, width: float) -> dict[str, DataFrame]:
