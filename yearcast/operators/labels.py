@@ -113,19 +113,14 @@ def feature_drift(labelled_splits: DataFrame) -> DataFrame:
 def repeated_records(labelled: DataFrame) -> DataFrame:
     """Records (equal label and features) that occur at two or more positions.
 
-    Grouping on the parsed values makes spacing and trailing commas irrelevant. Copies
-    are counted with a hash aggregate over all records; only the repeated ones (a small
-    share) are joined back to find their first position. A record repeated very often is
-    still one group whose partial counts merge map-side.
+    Grouping on the parsed values makes spacing and trailing commas irrelevant. One
+    aggregation counts the copies and keeps the first position, so the records are
+    shuffled once; partial aggregation collapses a very often repeated record map-side.
     """
-    repeated = (
-        labelled.groupBy("label", "features").agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    grouped = labelled.groupBy("label", "features").agg(
+        F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("file_name", "line_no")).alias("_first")
     )
-    positions = labelled.select("label", "features", "file_name", "line_no").join(repeated, ["label", "features"])
-    firsts = positions.groupBy("label", "features", "n_copies").agg(
-        F.min(F.struct("file_name", "line_no")).alias("_first")
-    )
-    return firsts.select(
+    return grouped.where(F.col("n_copies") >= 2).select(
         "label",
         "features",
         "n_copies",
