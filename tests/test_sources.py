@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from yearcast.plans import ingest
@@ -76,7 +78,9 @@ def test_ingest_writes_partitioned_table_and_quarantine(spark, sf001):
     assert first.where(F.size("features") != 90).count() == 0
     assert set(r[0] for r in first.select("split").distinct().collect()) == {"train", "test"}
     before = sorted(first.collect())
-    ingest.ingest_lines(spark, sf001, out)
+    with pytest.raises(Exception):
+        ingest.ingest_lines(spark, sf001, out)
+    ingest.ingest_lines(spark, sf001, out, mode="overwrite")
     assert sorted(ingest.read_labelled_table(spark, out.labelled).collect()) == before
     quarantine = spark.read.parquet(out.quarantine)
     assert quarantine.count() > 0 and quarantine.where("reason IS NULL").count() == 0
