@@ -19,7 +19,8 @@ def test_error_quantiles_rank_bounds(spark, sf001):
         for p, value in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
             ranks = np.nonzero(d == value)[0] + 1
             assert len(ranks) > 0, (model, p)
-            assert np.any(np.abs(ranks - p * n) <= 0.01 * n + 1e-9) or (ranks.min() <= p * n <= ranks.max()), (model, p)
+            # Ranks are whole numbers, so allow one rank beyond p * n +/- 0.01 * n.
+            assert np.any(np.abs(ranks - p * n) <= 0.01 * n + 1), (model, p)
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
