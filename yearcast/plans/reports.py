@@ -174,8 +174,12 @@ def score_saved_model_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_labelled_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw train line the loader accepts, as labelled vectors of any width."""
-    scanned, _ = line_source.scan_labelled(read_table(spark, root, "train_lines"))
+    """Every raw train line the loader accepts, as labelled vectors of any width.
+
+    Accepted and rejected line counts are logged when the caller's action completes.
+    """
+    scanned, observation = line_source.scan_labelled(read_table(spark, root, "train_lines"))
+    line_source.log_when_observed(observation, "labelled scan of train lines")
     return scanned
 
 

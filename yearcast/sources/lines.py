@@ -13,6 +13,9 @@ after that shuffle, inside whole-stage code generation.
 
 from __future__ import annotations
 
+import logging
+import threading
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from yearcast.functions.lines import (
 )
 from yearcast.sources.tables import SPLIT_TABLES, read_table
 
+LOG = logging.getLogger(__name__)
+
 DEFAULT_WIDTH = 90
 LINE_KEYS = ("file_name", "line_no")
 
@@ -133,6 +138,18 @@ def scan_labelled(lines: DataFrame) -> tuple[DataFrame, Observation]:
     return labelled_rows(observed), observation
 
 
+def log_when_observed(observation: Observation, what: str) -> None:
+    """Log an observation's counts once the first action on the observed frame has run.
+
+    The counts ride along with the caller's own action, so reporting them costs no pass.
+    """
+
+    def wait_and_log() -> None:
+        LOG.info("%s: %s", what, observation.get)
+
+    threading.Thread(target=wait_and_log, name=f"observe-{what}", daemon=True).start()
+
+
 def scan_labels(lines: DataFrame) -> DataFrame:
     """Only the label of every raw line, read from the text before the first comma."""
     return lines.select(*LINE_KEYS, label_field(F.col("line")).alias("label")).where(F.col("label").isNotNull())
