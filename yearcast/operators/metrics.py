@@ -126,7 +126,7 @@ def error_quantiles(df: DataFrame, group: Sequence[str], probabilities: Sequence
     """
     d = F.abs(_error())
     qs = F.percentile_approx(d, list(probabilities), accuracy)
-    names = [f"p{str(p).split('.')[1].ljust(2, '0') if p < 1 else '100'}" for p in probabilities]
+    names = [f"p{round(p * 100)}" for p in probabilities]
     out = df.where(F.col("prediction").isNotNull()).groupBy(*group).agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
     return out.select(*group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
