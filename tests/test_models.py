@@ -153,3 +153,19 @@ def test_grid_search_picks_lowest(spark, sf0001):
     assert [r["depth"] for r in rows] == [1, 3, 5]
     best = min(rows, key=lambda r: (r["validation_rmse"], r["grid_index"]))
     assert tuned.best_depth == best["depth"] and tuned.validation_rmse == best["validation_rmse"]
+
+
+def test_depth_sweep_reuses_only_identical_forests(spark, sf0001):
+    small = {"numTrees": 5}
+    train, test = training.load_splits(spark, sf0001, threshold=1980.0, known_only=True)
+    indexing = training.fit_indexed(train)
+    indexed_train, indexed_test = indexing.transform(train), indexing.transform(test)
+    grown = max(t.depth for t in M.forest(M.DEFAULT_SEED, {**small, "maxDepth": 29}).fit(indexed_train).trees)
+    assert grown < 29
+    depths = (2, grown, 29)
+    swept = {r["depth"]: r["rmse"] for r in training.depth_sweep(spark, sf0001, depths=depths, overrides=small).collect()}
+    assert sorted(swept) == sorted(depths)
+    for depth in (2, grown):
+        model = M.forest(M.DEFAULT_SEED, {**small, "maxDepth": depth}).fit(indexed_train)
+        rmse = _rmse(model.transform(indexed_test))
+        assert abs(rmse - swept[depth]) <= 1e-12 * rmse

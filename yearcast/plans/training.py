@@ -242,8 +242,11 @@ def depth_sweep(
 ) -> DataFrame:
     """One forest per depth on years above the threshold, each scored on the test lines.
 
-    The indexing is fitted once and the indexed training rows are persisted once; the
-    candidate forests are submitted as concurrent Spark jobs that share them.
+    The indexing is fitted once and the indexed rows are persisted once. The deepest
+    limit is fitted first: when its trees stop growing at depth A below the limit, no node
+    was cut by the limit, so every limit from A up splits the same nodes in the same order
+    with the same random draws and yields that very forest; those depths reuse it. The
+    remaining, shallower candidates run as concurrent Spark jobs.
     """
     ensure_checkpoint_dir(spark)
     train, test = load_splits(spark, root, threshold, known_only=True)
@@ -251,18 +254,24 @@ def depth_sweep(
     train_indexed = M.persisted(indexing.transform(train))
     test_indexed = M.persisted(indexing.transform(test))
 
+    def fitted(depth: int):
+        return M.forest(seed, {**(overrides or {}), "maxDepth": depth}).fit(train_indexed)
+
     def one(depth: int) -> tuple[int, float | None, float | None]:
-        rf = M.forest(seed, {**(overrides or {}), "maxDepth": depth})
-        tree = rf.fit(train_indexed)
-        rmse, mae = _metric_row(tree.transform(test_indexed))
+        rmse, mae = _metric_row(fitted(depth).transform(test_indexed))
         return depth, rmse, mae
 
     try:
-        rows = _run_candidates(depths, one, parallelism)
+        deepest = max(depths)
+        model = fitted(deepest)
+        grown = max(tree.depth for tree in model.trees)
+        rmse, mae = _metric_row(model.transform(test_indexed))
+        rows = [(d, rmse, mae) for d in depths if d >= grown]
+        rows += _run_candidates([d for d in depths if d < grown], one, parallelism)
     finally:
         for df in (train, train_indexed, test_indexed):
             df.unpersist()
-    return spark.createDataFrame(rows, "depth int, rmse double, mae double")
+    return spark.createDataFrame(sorted(rows), "depth int, rmse double, mae double")
 
 
 def train_validation_split(labelled: DataFrame, ratio: float = TRAIN_RATIO, seed: int = M.DEFAULT_SEED) -> DataFrame:
