@@ -231,6 +231,36 @@ def _run_candidates(candidates, fn, parallelism: int):
         return list(pool.map(fn, candidates))
 
 
+def forests_by_depth(
+    train_indexed: DataFrame,
+    evaluate_on: DataFrame,
+    depths: tuple[int, ...],
+    seed: int,
+    overrides: Mapping[str, Any] | None,
+    parallelism: int,
+) -> dict[int, tuple[float | None, float | None]]:
+    """(rmse, mae) on `evaluate_on` of one forest per depth limit, all else equal.
+
+    The deepest limit is fitted first. When its trees stop growing at depth A below that
+    limit, no node was cut by the limit, so every limit from A up splits the same nodes
+    in the same order with the same random draws and yields that very forest; those
+    depths reuse it. The remaining, shallower candidates run as concurrent Spark jobs.
+    """
+
+    def fitted(depth: int):
+        return M.forest(seed, {**(overrides or {}), "maxDepth": depth}).fit(train_indexed)
+
+    def one(depth: int) -> tuple[int, tuple[float | None, float | None]]:
+        return depth, _metric_row(fitted(depth).transform(evaluate_on))
+
+    deepest = fitted(max(depths))
+    grown = max(tree.depth for tree in deepest.trees)
+    shared = _metric_row(deepest.transform(evaluate_on))
+    results = {d: shared for d in depths if d >= grown}
+    results.update(dict(_run_candidates([d for d in depths if d < grown], one, parallelism)))
+    return results
+
+
 def depth_sweep(
     spark: SparkSession,
     root: str,
@@ -242,36 +272,21 @@ def depth_sweep(
 ) -> DataFrame:
     """One forest per depth on years above the threshold, each scored on the test lines.
 
-    The indexing is fitted once and the indexed rows are persisted once. The deepest
-    limit is fitted first: when its trees stop growing at depth A below the limit, no node
-    was cut by the limit, so every limit from A up splits the same nodes in the same order
-    with the same random draws and yields that very forest; those depths reuse it. The
-    remaining, shallower candidates run as concurrent Spark jobs.
+    The indexing is fitted once and the indexed rows are persisted once; see
+    `forests_by_depth` for how candidates share work.
     """
     ensure_checkpoint_dir(spark)
     train, test = load_splits(spark, root, threshold, known_only=True)
     indexing = fit_indexed(train)
     train_indexed = M.persisted(indexing.transform(train))
     test_indexed = M.persisted(indexing.transform(test))
-
-    def fitted(depth: int):
-        return M.forest(seed, {**(overrides or {}), "maxDepth": depth}).fit(train_indexed)
-
-    def one(depth: int) -> tuple[int, float | None, float | None]:
-        rmse, mae = _metric_row(fitted(depth).transform(test_indexed))
-        return depth, rmse, mae
-
     try:
-        deepest = max(depths)
-        model = fitted(deepest)
-        grown = max(tree.depth for tree in model.trees)
-        rmse, mae = _metric_row(model.transform(test_indexed))
-        rows = [(d, rmse, mae) for d in depths if d >= grown]
-        rows += _run_candidates([d for d in depths if d < grown], one, parallelism)
+        results = forests_by_depth(train_indexed, test_indexed, depths, seed, overrides, parallelism)
     finally:
         for df in (train, train_indexed, test_indexed):
             df.unpersist()
-    return spark.createDataFrame(sorted(rows), "depth int, rmse double, mae double")
+    rows = [(d, *results[d]) for d in sorted(set(depths))]
+    return spark.createDataFrame(rows, "depth int, rmse double, mae double")
 
 
 def train_validation_split(labelled: DataFrame, ratio: float = TRAIN_RATIO, seed: int = M.DEFAULT_SEED) -> DataFrame:
@@ -319,17 +334,12 @@ def grid_search(
     fit_part = M.persisted(assigned.where(F.col("share") == "train"))
     held_out = M.persisted(assigned.where(F.col("share") == "validation"))
 
-    def one(item: tuple[int, int]) -> tuple[int, int, float | None]:
-        index, depth = item
-        rf = M.forest(seed, {**(overrides or {}), "maxDepth": depth})
-        rmse, _ = _metric_row(rf.fit(fit_part).transform(held_out))
-        return index, depth, rmse
-
     try:
-        rows = _run_candidates(list(enumerate(depths)), one, parallelism)
+        results = forests_by_depth(fit_part, held_out, depths, seed, overrides, parallelism)
     finally:
         fit_part.unpersist()
         held_out.unpersist()
+    rows = [(i, d, results[d][0]) for i, d in enumerate(depths)]
     ranked = sorted(rows, key=lambda r: (r[2] is None, r[2], r[0]))
     _, best_depth, best_rmse = ranked[0]
     candidates = spark.createDataFrame(rows, "grid_index int, depth int, validation_rmse double")
