@@ -11,7 +11,7 @@ from yearcast.plans import reports, training
 from yearcast.sources import lines as L
 
 
-def test_presets_match_the_original_jobs(spark):
+def test_presets_match_the_standard_jobs(spark):
     enet = M.elastic_net()
     assert (enet.getRegParam(), enet.getElasticNetParam(), enet.getStandardization(), enet.getMaxIter()) == (0.5, 0.8, False, 9_000_000)
     glm = M.glm()

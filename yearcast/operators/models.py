@@ -3,7 +3,7 @@
 Every fitted model is a `PipelineModel` whose first stage turns the `features` array
 into an MLlib vector, so a saved model scores labelled rows straight from the ingest.
 Tree pipelines add a `VectorIndexer` that re-codes slots with at most two distinct values
-as categories. Presets carry the original jobs' hyperparameters; callers may override
+as categories. Presets carry the standard training jobs' hyperparameters; callers may override
 any of them.
 
 Scale notes: the learners are MLlib's distributed implementations (tree aggregates for
@@ -39,7 +39,7 @@ VECTOR_COL = "feature_vector"
 INDEXED_COL = "indexed_features"
 LINE_KEYS = ("file_name", "line_no")
 
-# Hyperparameters of the original jobs.
+# Hyperparameters of the standard training jobs.
 ELASTIC_NET = {"elasticNetParam": 0.8, "regParam": 0.5, "standardization": False, "maxIter": 9_000_000}
 GLM = {"family": "gaussian", "link": "identity", "regParam": 0.001, "maxIter": 900_000_000}
 FOREST = {"numTrees": 200, "maxDepth": 15}
@@ -47,7 +47,7 @@ BOOSTED_TREES = {"maxIter": 245, "maxDepth": 5, "stepSize": 0.11}
 MAX_CATEGORIES = 2
 DEFAULT_SEED = 42
 
-# Solver tolerance of the linear fits. The original jobs left MLlib's default (1e-6), which
+# Solver tolerance of the linear fits. MLlib's default (1e-6)
 # stops a few iterations short of the penalised least-squares minimiser; 1e-12 reaches it
 # (weights agree with an exact coordinate-descent solve) for about ten more iterations.
 LINEAR_TOLERANCE = 1e-12

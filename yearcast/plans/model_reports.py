@@ -1,6 +1,6 @@
 """Ready-to-run model queries, each a function of (spark, table folder) returning a DataFrame.
 
-They fit the original jobs' models on valid current lines and return coefficients,
+They fit the library's preset models on valid current lines and return coefficients,
 predictions, fit quality, tuning results or job summaries. Models that are saved go to a
 fresh model store under the session's shared checkpoint folder.
 """

@@ -79,8 +79,8 @@ def classify_lines(lines: DataFrame, width: int | None = DEFAULT_WIDTH) -> DataF
 
     `label` and `features` are meaningful only where `reason` is null.
 
-    With `width=None` any width of two or more fields is accepted, as the original
-    loader did; a single numeric field is then rejected as `width`.
+    With `width=None` any width of two or more fields is accepted, as the ragged
+    scan does; a single numeric field is then rejected as `width`.
     """
     staged = lines.withColumn("_cleaned", clean_line(F.col("line")))
     staged = staged.withColumn("n_fields", field_count(F.col("_cleaned")).cast("int"))
@@ -122,7 +122,7 @@ def valid_current_splits(spark: SparkSession, root: str, width: int = DEFAULT_WI
 
 
 def scan_labelled(lines: DataFrame) -> tuple[DataFrame, Observation]:
-    """Every raw line the original loader accepts, as labelled vectors of any width.
+    """Every raw line the ragged loader accepts, as labelled vectors of any width.
 
     No de-duplication and no width check: lines with 88, 92 or 180 features pass. The
     returned observation reports `accepted` and `rejected` counts once an action has run
