@@ -93,8 +93,8 @@ def model_stamp_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def r2_by_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per model: n, rmse and coefficient of determination."""
-    return metrics.r2_metrics(_predicted(spark, root), ["model"]).select("model", "n", "rmse", "r2")
+    """Per model: n, rmse and coefficient of determination; a model without predictions has n = 0."""
+    return metrics.r2_metrics(_scored(spark, root), ["model"]).select("model", "n", "rmse", "r2")
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
