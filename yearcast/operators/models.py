@@ -114,10 +114,14 @@ def training_input(labelled: DataFrame, partitions: int | None = None) -> DataFr
     """Deterministically laid out training rows: hash-partitioned by line key, sorted within.
 
     Bagging and sampling in MLlib draw per partition, so a fixed layout makes a seeded fit
-    repeatable no matter how the input files were split.
+    repeatable no matter how the input files were split. Unless given, the partition count
+    is the session's shuffle partitions capped at its default parallelism (the cores it
+    has): every learner pass launches one task per partition, and more partitions than
+    cores only add scheduling rounds.
     """
-    n = partitions or int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return labelled.repartition(n, *LINE_KEYS).sortWithinPartitions(*LINE_KEYS)
+    spark = labelled.sparkSession
+    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return labelled.repartition(max(1, n), *LINE_KEYS).sortWithinPartitions(*LINE_KEYS)
 
 
 @dataclass
