@@ -65,3 +65,10 @@ def test_nothing_assumes_ninety_features(spark, data_root):
         spark.createDataFrame([("f", 1, "1,2,3")], "file_name string, line_no bigint, line string"), width=2
     )
     assert text.first()["reason"] is None
+
+
+def test_latest_delivery_plan_never_sorts_line_text(spark, sf0001):
+    current = L.current_lines(spark.read.parquet(f"{sf0001}/train_lines.parquet"))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
