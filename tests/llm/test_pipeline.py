@@ -1,10 +1,13 @@
+from collections import Counter
+
 import corpus_pipeline
 from tests.llm.conftest import ROWS
 
 
 def test_stages_keep_columns_and_decide(spark, tmp_path):
     """Made-up documents: prose in one language, a copy, a leak, junk and the odd rows."""
-    prose = lambda i: " ".join(f"The boat{i}x{k} came in late and was full of fish." for k in range(12))
+    words = "one two three four five six seven eight nine ten eleven twelve".split()
+    prose = lambda i: " ".join(f"The boat{i}x{k} came in late with {words[k]} fish." for k in range(12))
     leak = "Which metal is liquid at room temperature and was once used in thermometers all over the world"
     made = [(100 + i, prose(i)) for i in range(12)] + [(200, prose(0)), (201, f"{prose(50)} {leak}"), (202, "w### | " * 60)]
     docs = spark.createDataFrame([(*r, "en") for r in [*ROWS, *made]], "doc_id long, text string, lang string").selectExpr("*", "'x' as row", "'y' as found", "1 as count")
@@ -20,4 +23,4 @@ def test_stages_keep_columns_and_decide(spark, tmp_path):
     assert 201 in kept["near-duplicate removal"] and 201 not in kept["benchmark decontamination"]
     assert set(range(100, 112)) <= set(kept["benchmark decontamination"])
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
-    assert sorted(r["doc_id"] for r in packed) == sorted(kept["benchmark decontamination"])
+    assert Counter(r["doc_id"] for r in packed) == Counter(kept["benchmark decontamination"])
