@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from yearcast.operators import errors, labels, metrics
+from yearcast.operators import errors, labels, metrics, requests
 from yearcast.operators import models as M
 from yearcast.plans import reports, training
 from yearcast.sources import lines as L
@@ -67,8 +67,14 @@ def test_nothing_assumes_ninety_features(spark, data_root):
     assert text.first()["reason"] is None
 
 
-def test_latest_delivery_plan_never_sorts_line_text(spark, sf0001):
-    current = L.current_lines(spark.read.parquet(f"{sf0001}/train_lines.parquet"))
-    plan = current._jdf.queryExecution().executedPlan().toString()
-    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
-    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+def test_spreading_only_adds_partitions(spark, sf0001):
+    many = spark.range(0, 100, 1, 60)
+    assert L.spread_partitions(many, 42).rdd.getNumPartitions() == 60
+    assert L.spread_partitions(spark.range(0, 100, 1, 3), 42).rdd.getNumPartitions() == 42
+
+
+def test_an_extreme_interval_keeps_all_requests(spark):
+    """Made-up requests; the first interval has no absolute value among 32-bit numbers."""
+    asked = spark.createDataFrame([(1, "m", "0", "-2147483648"), (2, "m", "0", "-3")], "request_id bigint, model_name string, lowest_year string, interval string")
+    found = requests.validate_requests(asked, spark.createDataFrame([("m",)], "dir_name string"))
+    assert sorted((r["request_id"], r["status"], r["width"]) for r in found.collect()) == [(1, "ok", None), (2, "ok", 3)]

@@ -16,6 +16,9 @@ _FIELD = rf"[ \t]*+{DECIMAL_NUMBER}[ \t]*+"
 _NUMERIC_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER_ONLY = rf"^{DECIMAL_NUMBER}\z"
 
+# The sign of a field that is zero.
+_NEGATIVE_ZERO = r"-(?=0++(?:\.0*+)?(?:[eE][+-]?[0-9]++)?[ \t]*(?:,|\z))"
+
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return, then any trailing commas (string functions, no regex)."""
@@ -42,9 +45,10 @@ def parse_doubles(cleaned: Column) -> Column:
     """All fields of a cleaned line as `array<double>`; a field that is not a number is null.
 
     The cast ignores the spaces and tabs around each field. Lines that passed
-    `is_numeric_line` parse completely.
+    `is_numeric_line` parse completely. A negative zero loses its sign: it is the same number
+    as 0.0, but a learner that looks for categories would tell them apart.
     """
-    return F.split(cleaned, ",", -1).try_cast("array<double>")
+    return F.split(F.regexp_replace(cleaned, _NEGATIVE_ZERO, ""), ",", -1).try_cast("array<double>")
 
 
 def label_field(line: Column) -> Column:

@@ -113,11 +113,13 @@ def feature_drift(labelled_splits: DataFrame) -> DataFrame:
 def repeated_records(labelled: DataFrame) -> DataFrame:
     """Records (equal label and features) that occur at two or more positions.
 
-    Grouping on the parsed values makes spacing and trailing commas irrelevant. One
-    aggregation counts the copies and keeps the first position, so the records are
-    shuffled once; partial aggregation collapses a very often repeated record map-side.
+    Grouping on the parsed values makes spacing and trailing commas irrelevant. Hashes of the
+    records are counted first, and only records whose hash repeats are compared in full, so
+    the many that occur once are neither shuffled nor sorted.
     """
-    grouped = labelled.groupBy("label", "features").agg(
+    hashed = labelled.withColumn("_hash", F.xxhash64("label", "features"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    grouped = hashed.join(again, "_hash", "left_semi").groupBy("label", "features").agg(
         F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("file_name", "line_no")).alias("_first")
     )
     return grouped.where(F.col("n_copies") >= 2).select(

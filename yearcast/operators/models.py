@@ -7,10 +7,11 @@ as categories. Presets carry the standard training jobs' hyperparameters; caller
 any of them.
 
 Scale notes: the learners are MLlib's distributed implementations (tree aggregates for
-linear models, binned split statistics for trees). Training input is hash-partitioned
-by line key and sorted within partitions, so the same data and seed always give the same
-model regardless of how files were split, and it is persisted once for the many passes a
-learner makes. Only model-sized values (weights, trees, objective traces) reach the driver.
+linear models, binned split statistics for trees). Trees sample their rows per partition, so
+their training input is hash-partitioned by line key and sorted within partitions, with a
+partition count that follows from the number of rows: the same data and seed give the same
+model on any cluster. Linear fits don't sample and read the rows as they lie. Training input
+is persisted once for the many passes a learner makes. Only model-sized values (weights, trees, objective traces) reach the driver.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ BOOSTED_TREES = {"maxIter": 245, "maxDepth": 5, "stepSize": 0.11}
 MAX_CATEGORIES = 2
 DEFAULT_SEED = 42
 
+# Layout of tree training rows; both decide which rows a seed draws.
+MIN_TRAINING_PARTITIONS = 8
+ROWS_PER_TRAINING_PARTITION = 100_000
+
 # Solver tolerance of the linear fits. MLlib's default (1e-6)
 # stops a few iterations short of the penalised least-squares minimiser; 1e-12 reaches it
 # (weights agree with an exact coordinate-descent solve) for about ten more iterations.
@@ -111,17 +116,14 @@ def tree_pipeline(regressor, max_categories: int = MAX_CATEGORIES) -> Pipeline:
 
 
 def training_input(labelled: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deterministically laid out training rows: hash-partitioned by line key, sorted within.
+    """Tree training rows in a fixed layout: hash-partitioned by line key, sorted within.
 
-    Bagging and sampling in MLlib draw per partition, so a fixed layout makes a seeded fit
-    repeatable no matter how the input files were split. Unless given, the partition count
-    is the session's shuffle partitions capped at its default parallelism (the cores it
-    has): every learner pass launches one task per partition, and more partitions than
-    cores only add scheduling rounds.
+    Bagging in MLlib draws per partition, so a fixed layout makes a seeded fit repeatable no
+    matter how the input files were split or how many cores the session has. Unless given,
+    the partition count follows from the number of rows, which are counted first.
     """
-    spark = labelled.sparkSession
-    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return labelled.repartition(max(1, n), *LINE_KEYS).sortWithinPartitions(*LINE_KEYS)
+    n = partitions or max(MIN_TRAINING_PARTITIONS, -(-labelled.count() // ROWS_PER_TRAINING_PARTITION))
+    return labelled.repartition(n, *LINE_KEYS).sortWithinPartitions(*LINE_KEYS)
 
 
 @dataclass

@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 from yearcast.operators import models as M
 from yearcast.plans import training
-from yearcast.plans.workspace import ensure_checkpoint_dir, fresh_folder
+from yearcast.plans.workspace import fresh_folder
 from yearcast.sources import lines as line_source
 from yearcast.sources import store
 
 
 def _fit_linear(spark: SparkSession, root: str, regressor) -> tuple[M.FitResult, DataFrame]:
     train, _ = training.load_splits(spark, root)
-    return M.fit(M.linear_pipeline(regressor), train), train
+    result = M.fit(M.linear_pipeline(regressor), train)
+    return result, train.unpersist()
+
+
+def _written(spark: SparkSession, job: training.JobResult, folder: str) -> DataFrame:
+    """Write a job's summary and reports below `folder` and return the summary as written."""
+    job.write(f"{folder}/reports")
+    return spark.read.parquet(f"{folder}/reports/summary")
 
 
 def fit_elastic_net(spark: SparkSession, root: str) -> DataFrame:
@@ -53,22 +60,25 @@ def objective_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def elastic_net_job(spark: SparkSession, root: str) -> DataFrame:
-    """Summary of the elastic-net job; the model is saved, overwriting, in a fresh store."""
-    job = training.elastic_net_job(spark, root, store_root=fresh_folder(spark, "model-store"))
-    return job.summary.select(
+    """Summary of the elastic-net job; the model is saved, overwriting, beside its reports."""
+    folder = fresh_folder(spark, "elastic-net-job")
+    job = training.elastic_net_job(spark, root, store_root=f"{folder}/store")
+    return _written(spark, job, folder).select(
         "n_train", "n_test", "train_rmse", "train_r2", "test_mse", "test_rmse", "test_mae", "model_name"
     )
 
 
 def glm_job(spark: SparkSession, root: str) -> DataFrame:
-    """Summary of the GLM job."""
-    return training.glm_job(spark, root).summary
+    """Summary of the GLM job; its reports are written."""
+    return _written(spark, training.glm_job(spark, root), fresh_folder(spark, "glm-job"))
 
 
 def index_features(spark: SparkSession, root: str) -> DataFrame:
     """Per slot: distinct values (capped at 3), whether categorical, and its categories."""
     train, _ = training.load_splits(spark, root)
-    return M.category_table(spark, M.indexer_of(training.fit_indexed(train)))
+    found = M.category_table(spark, M.indexer_of(training.fit_indexed(train)))
+    train.unpersist()
+    return found
 
 
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -91,13 +101,15 @@ def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Summary of the forest job; the model is saved, overwriting, in a fresh store."""
-    return training.forest_job(spark, root, store_root=fresh_folder(spark, "model-store")).summary
+    """Summary of the forest job; the model is saved, overwriting, beside its reports."""
+    folder = fresh_folder(spark, "forest-job")
+    return _written(spark, training.forest_job(spark, root, store_root=f"{folder}/store"), folder)
 
 
 def boosted_trees_job(spark: SparkSession, root: str) -> DataFrame:
-    """Summary of the boosting job; the model is saved in a fresh store, refusing to overwrite."""
-    return training.boosted_trees_job(spark, root, store_root=fresh_folder(spark, "model-store")).summary
+    """Summary of the boosting job; the model is saved beside its reports, refusing to overwrite."""
+    folder = fresh_folder(spark, "boosted-trees-job")
+    return _written(spark, training.boosted_trees_job(spark, root, store_root=f"{folder}/store"), folder)
 
 
 def depth_sweep_job(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +124,7 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_tuning_job(spark: SparkSession, root: str) -> DataFrame:
     """Chosen depth, its validation RMSE and the refitted forest's test metrics."""
-    return training.forest_tuning_job(spark, root).summary
+    return _written(spark, training.forest_tuning_job(spark, root), fresh_folder(spark, "forest-tuning-job"))
 
 
 def train_validation_split(spark: SparkSession, root: str) -> DataFrame:
@@ -140,8 +152,10 @@ def _saved_glm(spark: SparkSession, root: str, overwrite: bool, attempts: int) -
         try:
             store.save_pipeline(result.model, store.entry_path(root_dir, name), overwrite=overwrite)
             outcomes.append((name, attempt, "saved"))
-        except Exception as exc:  # saving onto an existing name without overwrite must fail
-            outcomes.append((name, attempt, f"refused: {type(exc).__name__}"))
+        except Exception as error:
+            if "already exists" not in str(error):
+                raise
+            outcomes.append((name, attempt, "refused: the name exists"))
     reloaded = store.load_pipeline(store.entry_path(root_dir, name))
     same = M.predictions(result.model, test).alias("a").join(
         M.predictions(reloaded, test).alias("b"), ["file_name", "line_no"]
@@ -163,13 +177,11 @@ def save_model_new(spark: SparkSession, root: str) -> DataFrame:
 
 def load_model_and_score(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest pipeline, save and reload it, and score test lines with both copies."""
-    ensure_checkpoint_dir(spark)
-    train, test = training.load_splits(spark, root, known_only=True)
-    model = M.tree_pipeline(M.forest()).fit(train)
+    model, before = training.fit_and_predict(spark, root, M.forest())
+    test = line_source.valid_current_lines(spark, root, "test")
     path = store.entry_path(fresh_folder(spark, "model-store"), "RandomForest_reload_check")
     store.save_pipeline(model, path, overwrite=False)
     reloaded = store.load_pipeline(path)
-    before = M.predictions(model, test)
     after = M.predictions(reloaded, test).select("file_name", "line_no", F.col("prediction").alias("reloaded_prediction"))
     return before.join(after, ["file_name", "line_no"]).withColumn(
         "same", F.col("prediction") == F.col("reloaded_prediction")
@@ -177,11 +189,18 @@ def load_model_and_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_saved_model_job(spark: SparkSession, root: str, lowest_year: int = 1980, width: float = 2.0) -> DataFrame:
-    """Save the GLM under its stamped name, reload it by name and report test errors from a year on."""
+    """Save the GLM under its stamped name, reload it by name and report test errors from a year on.
+
+    One frame holds all three reports, told apart by `report`: the row of metrics, the
+    error histogram and the per-year profile.
+    """
     result, _ = _fit_linear(spark, root, M.glm())
     test = line_source.valid_current_lines(spark, root, "test")
     name = training.stamped_model_name(training.test_metrics(M.predictions(result.model, test)), "LinReg", 0)
     store_root = fresh_folder(spark, "model-store")
     store.save_pipeline(result.model, store.entry_path(store_root, name), overwrite=False)
     job = training.score_saved_model(spark, root, store.entry_path(store_root, name), lowest_year, width)
-    return job.reports["histogram"].select("bucket_low", "bucket", "count", "percent", "position")
+    folder = fresh_folder(spark, "score-saved-model")
+    metrics = _written(spark, job, folder).withColumn("report", F.lit("metrics"))
+    reports = [spark.read.parquet(f"{folder}/reports/{r}").withColumn("report", F.lit(r)) for r in ("histogram", "profile")]
+    return metrics.unionByName(reports[0], allowMissingColumns=True).unionByName(reports[1], allowMissingColumns=True)

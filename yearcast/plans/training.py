@@ -44,26 +44,37 @@ class JobResult:
         for df in self.cached:
             df.unpersist()
 
+    def write(self, folder: str) -> None:
+        """Write the summary and every report below `folder`, one table each, then release."""
+        for name, report in {"summary": self.summary, **self.reports}.items():
+            report.write.parquet(f"{folder}/{name}")
+        self.release()
+
 
 def load_splits(
     spark: SparkSession,
     root: str,
     threshold: float | None = None,
-    partitions: int | None = None,
-    known_only: bool = False,
+    for_trees: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Valid current train and test lines above an optional threshold; train laid out for fitting.
+    """Valid current train and test lines above an optional threshold; train is persisted.
 
-    With `known_only`, training rows of unknown year (label 0) are left out: a tree
-    isolates them in leaves that predict year 0 and drags nearby test rows towards it.
-    Test rows are never filtered beyond the threshold.
+    Training rows for trees are laid out first, see `training_input`, and their lineage is
+    cut at a checkpoint; linear fits take the rows as they lie.
     """
-    train = line_source.above(line_source.valid_current_lines(spark, root, "train"), threshold)
-    if known_only:
-        train = line_source.known_years(train)
+    train = M.persisted(line_source.above(line_source.valid_current_lines(spark, root, "train"), threshold))
     test = line_source.above(line_source.valid_current_lines(spark, root, "test"), threshold)
+    if not for_trees:
+        return train, test
     ensure_checkpoint_dir(spark)
-    return M.reliable(M.training_input(train, partitions)), test
+    laid_out = M.reliable(M.training_input(train))
+    train.unpersist()
+    return laid_out, test
+
+
+def indexed_rows(indexing: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Label and indexed features only, persisted for the many passes of tree fits."""
+    return M.persisted(indexing.transform(rows).select("label", M.INDEXED_COL))
 
 
 def report_frames(scored: DataFrame, width: float) -> dict[str, DataFrame]:
@@ -169,22 +180,23 @@ def _tree_job(
     overwrite: bool,
     width: float,
 ) -> JobResult:
-    ensure_checkpoint_dir(spark)
-    train, test = load_splits(spark, root, threshold, known_only=True)
+    train, test = load_splits(spark, root, threshold, for_trees=True)
     indexing = fit_indexed(train)
-    train_indexed = M.persisted(indexing.transform(train))
+    train_indexed = indexed_rows(indexing, train)
+    n_train = train_indexed.count()
+    train.unpersist()
     result = fit_tree(indexing, train_indexed, regressor)
+    train_indexed.unpersist()
     scored_test = _score_test(result.model, test)
     test_summary = test_metrics(scored_test)
     split_year = 0 if threshold is None else int(threshold)
     name = stamped_model_name(test_summary, family, split_year)
-    n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    summary = n_train.crossJoin(test_summary).select(
-        "n_train", "n_test", "test_rmse", "test_mse", "test_mae",
+    summary = test_summary.select(
+        F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "test_rmse", "test_mse", "test_mae",
         F.lit(result.fit_seconds).alias("fit_seconds"), F.lit(name).cast("string").alias("model_name"),
     )
     _save(result.model, store_root, name, overwrite=overwrite)
-    return JobResult(summary, report_frames(scored_test, width), result.model, name, [train, train_indexed, scored_test])
+    return JobResult(summary, report_frames(scored_test, width), result.model, name, [scored_test])
 
 
 def forest_job(
@@ -215,9 +227,9 @@ def fit_and_predict(
     spark: SparkSession, root: str, regressor, threshold: float | None = None
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit indexer and tree regressor as one unit; predictions for valid test lines."""
-    ensure_checkpoint_dir(spark)
-    train, test = load_splits(spark, root, threshold, known_only=True)
+    train, test = load_splits(spark, root, threshold, for_trees=True)
     model = M.tree_pipeline(regressor).fit(train)
+    train.unpersist()
     return model, M.predictions(model, test)
 
 
@@ -242,9 +254,10 @@ def forests_by_depth(
     """(rmse, mae) on `evaluate_on` of one forest per depth limit, all else equal.
 
     The deepest limit is fitted first. When its trees stop growing at depth A below that
-    limit, no node was cut by the limit, so every limit from A up splits the same nodes
-    in the same order with the same random draws and yields that very forest; those
-    depths reuse it. The remaining, shallower candidates run as concurrent Spark jobs.
+    limit, no limit above A cuts a node, so every such limit splits the same nodes in the
+    same order with the same random draws and yields that very forest; those depths reuse
+    it. A limit of A itself ends growth earlier, which can change the order and the draws,
+    so it is fitted like the shallower ones, as concurrent Spark jobs.
     """
 
     def fitted(depth: int):
@@ -256,8 +269,8 @@ def forests_by_depth(
     deepest = fitted(max(depths))
     grown = max(tree.depth for tree in deepest.trees)
     shared = _metric_row(deepest.transform(evaluate_on))
-    results = {d: shared for d in depths if d >= grown}
-    results.update(dict(_run_candidates([d for d in depths if d < grown], one, parallelism)))
+    results = {d: shared for d in depths if d > grown or d == max(depths)}
+    results.update(dict(_run_candidates([d for d in depths if d not in results], one, parallelism)))
     return results
 
 
@@ -275,11 +288,9 @@ def depth_sweep(
     The indexing is fitted once and the indexed rows are persisted once; see
     `forests_by_depth` for how candidates share work.
     """
-    ensure_checkpoint_dir(spark)
-    train, test = load_splits(spark, root, threshold, known_only=True)
+    train, test = load_splits(spark, root, threshold, for_trees=True)
     indexing = fit_indexed(train)
-    train_indexed = M.persisted(indexing.transform(train))
-    test_indexed = M.persisted(indexing.transform(test))
+    train_indexed, test_indexed = indexed_rows(indexing, train), indexed_rows(indexing, test)
     try:
         results = forests_by_depth(train_indexed, test_indexed, depths, seed, overrides, parallelism)
     finally:
@@ -327,12 +338,11 @@ def grid_search(
     The indexing is fitted on all training rows before splitting, so the validation share
     holds no unseen category. Ties go to the earlier depth in the grid.
     """
-    ensure_checkpoint_dir(spark)
-    train, _ = load_splits(spark, root, known_only=True)
+    train, _ = load_splits(spark, root, for_trees=True)
     indexing = fit_indexed(train)
-    assigned = train_validation_split(indexing.transform(train), ratio, seed)
-    fit_part = M.persisted(assigned.where(F.col("share") == "train"))
-    held_out = M.persisted(assigned.where(F.col("share") == "validation"))
+    assigned = train_validation_split(train, ratio, seed)
+    fit_part = indexed_rows(indexing, assigned.where(F.col("share") == "train"))
+    held_out = indexed_rows(indexing, assigned.where(F.col("share") == "validation"))
 
     try:
         results = forests_by_depth(fit_part, held_out, depths, seed, overrides, parallelism)
@@ -345,7 +355,7 @@ def grid_search(
     candidates = spark.createDataFrame(rows, "grid_index int, depth int, validation_rmse double")
     model = indexing
     if refit:
-        train_indexed = M.persisted(indexing.transform(train))
+        train_indexed = indexed_rows(indexing, train)
         model = fit_tree(indexing, train_indexed, M.forest(seed, {**(overrides or {}), "maxDepth": best_depth})).model
         train_indexed.unpersist()
     train.unpersist()

@@ -52,13 +52,13 @@ def current_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, payload:
     columns carried along (the raw `line` by default, or values already derived from it,
     which then cross the network instead of the text).
 
-    Plan: the latest `landed_at` per key is a hash aggregate over the key columns only;
-    the lines meet it in a shuffled hash join (no sort of the line text), and the final
-    distinct reuses the join's partitioning, so the payload crosses the network once.
+    Plan: the latest `landed_at` per key is a hash aggregate over the key columns only; the
+    lines meet it in a join that can spill, and the final distinct reuses the join's
+    partitioning, so the payload crosses the network once.
     """
     latest = lines.groupBy(*keys).agg(F.max("landed_at").alias("_latest"))
     matched = lines.join(
-        latest.hint("shuffle_hash"),
+        latest,
         # `>=` against the maximum is equality, but keeps the join keyed on the line key alone,
         # so the aggregate's partitioning is reused.
         [lines[k] == latest[k] for k in keys] + [lines["landed_at"] >= latest["_latest"]],
@@ -158,11 +158,10 @@ def scan_labels(lines: DataFrame) -> DataFrame:
 def spread_partitions(df: DataFrame, min_partitions: int) -> DataFrame:
     """Spread rows over at least `min_partitions` partitions for parallel training.
 
-    Round-robin repartitioning keeps the row multiset and balances partitions no matter
-    how the input files were split. An explicit partition count is never coalesced by
-    adaptive execution, so the result keeps exactly `min_partitions` partitions.
+    Rows that already lie in as many partitions stay where they are. Otherwise round-robin
+    repartitioning balances them; an explicit count is never coalesced by adaptive execution.
     """
-    return df.repartition(min_partitions)
+    return df if df.rdd.getNumPartitions() >= min_partitions else df.repartition(min_partitions)
 
 
 def above(df: DataFrame, threshold: float | None, column: str = "label") -> DataFrame:
@@ -172,15 +171,6 @@ def above(df: DataFrame, threshold: float | None, column: str = "label") -> Data
     return df.where(F.col(column) > F.lit(float(threshold)))
 
 
-# Year 0 marks a record whose year is unknown.
-UNKNOWN_YEAR = 0.0
-
-
-def known_years(df: DataFrame, column: str = "label") -> DataFrame:
-    """Drop records whose year is unknown (label 0); they cannot teach a year regressor."""
-    return df.where(F.col(column) != F.lit(UNKNOWN_YEAR))
-
-
 def from_year(df: DataFrame, lowest: int, column: str = "label") -> DataFrame:
     """Keep rows whose label is at least `lowest` (inclusive)."""
     return df.where(F.col(column) >= F.lit(float(lowest)))
