@@ -26,7 +26,7 @@ from yearcast.plans.workspace import ensure_checkpoint_dir
 MAGIC = b"TOKCODE1"
 BLOCK_BITS = 512
 FILE_TOKENS = 1 << 23
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 
 _encoders: dict[str, "Encoder"] = {}
 
