@@ -213,3 +213,18 @@ def test_jobs_write_their_reports(spark, sf0001, tmp_path, job, options):
     if "model_name" in summary:
         assert abs(float(summary["model_name"].split("_")[1]) - summary["test_mae"]) <= 0.00005001
         assert store.load_pipeline(f"{tmp_path}/store/{summary['model_name']}").stages
+
+
+def test_from_text_exports_to_a_listed_model(spark, sf0001, tmp_path):
+    folders = {}
+    for split, table in (("train", "train_lines"), ("test", "test_lines")):
+        folders[split] = f"{tmp_path}/{split}"
+        L.current_lines(spark.read.parquet(f"{sf0001}/{table}.parquet")).select("line").write.text(folders[split])
+    loaded = L.load_text_export(spark, folders["train"])
+    assert loaded.where(F.size("features") == 90).count() == L.valid_current_lines(spark, sf0001, "train").count()
+    done = training.text_export_job(spark, folders["train"], folders["test"], f"{tmp_path}/store", 1990, {"maxIter": 20})
+    listed = {r["dir_name"]: r for r in store.list_store(spark, f"{tmp_path}/store").collect()}
+    assert listed[done.model_name]["n_files"] > 0 and listed[done.model_name]["size_bytes"] > 0
+    assert done.reports["profile"].agg(F.min("label")).first()[0] >= 1990
+    assert done.summary.first()["model_name"] == done.model_name
+    done.release()

@@ -386,3 +386,37 @@ def score_saved_model(
     scored = _score_test(model, test)
     reports = report_frames(scored, width)
     return JobResult(test_metrics(scored), reports, model, None, [scored])
+
+
+def text_export_job(
+    spark: SparkSession,
+    train_folder: str,
+    test_folder: str,
+    store_root: str,
+    lowest_year: int = 1980,
+    overrides: Mapping[str, Any] | None = None,
+) -> JobResult:
+    """From plain text exports to a usable model: load, fit, save, find, reload and report.
+
+    The elastic net is fitted on all records of the usual width and saved under its test
+    error; the copy found in the store's listing scores the test records from the lowest
+    year on. The summary holds their metrics with the model's name and error.
+    """
+    usual = F.size("features") == line_source.DEFAULT_WIDTH
+    train = M.persisted(line_source.load_text_export(spark, train_folder).where(usual))
+    test = line_source.load_text_export(spark, test_folder).where(usual)
+    model = M.fit(M.linear_pipeline(M.elastic_net(overrides)), train).model
+    train.unpersist()
+    whole = test_metrics(M.score(model, test))
+    model_mae = whole.first()["test_mae"]
+    name = stamped_model_name(whole, "LinReg", 0)
+    _save(model, store_root, name, overwrite=True)
+    catalog = store.model_catalog(store.list_store(spark, store_root))
+    if catalog.where(F.col("is_model") & (F.col("dir_name") == name)).isEmpty():
+        raise RuntimeError(f"{name} is not in the listing of {store_root}")
+    reloaded = store.load_pipeline(store.entry_path(store_root, name))
+    scored = M.persisted(M.score(reloaded, line_source.from_year(test, lowest_year)).select("label", "prediction"))
+    summary = test_metrics(scored).select(
+        "n_test", "test_mse", "test_rmse", "test_mae", F.lit(name).alias("model_name"), F.lit(model_mae).alias("model_mae")
+    )
+    return JobResult(summary, report_frames(scored, 5.0), reloaded, name, [scored])

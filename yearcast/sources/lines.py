@@ -138,6 +138,16 @@ def scan_labelled(lines: DataFrame) -> tuple[DataFrame, Observation]:
     return labelled_rows(observed), observation
 
 
+def load_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled vectors from a folder of plain text exports, one `label,f1,...,fn` per line.
+
+    Lines end at a line feed, a carriage return or both. Accepted lines are those of
+    `scan_labelled`: any width of at least one feature; all others give nothing.
+    """
+    classified = classify_lines(spark.read.text(folder).withColumnRenamed("value", "line"), width=None)
+    return classified.where(F.col("reason").isNull()).select("label", "features")
+
+
 def log_when_observed(observation: Observation, what: str) -> None:
     """Log an observation's counts once the first action on the observed frame has run.
 
