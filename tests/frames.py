@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("train_lines", "test_lines", "scored_rows", "model_dirs", "score_requests")
+TABLES = ("train_lines", "test_lines", "scored_rows", "record_scores", "model_dirs", "score_requests")
 
 
 def data_dir(sf: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearcast.functions.lines import label_field
 from yearcast.functions.numbers import utc_day
-from yearcast.operators import errors, labels, metrics, requests
+from yearcast.operators import comparisons, errors, labels, metrics, requests
 from yearcast.plans import ingest
 from yearcast.plans.workspace import fresh_folder
 from yearcast.sources import lines as line_source
@@ -133,6 +133,35 @@ def approx_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return metrics.error_quantiles(_predicted(spark, root), ["model"])
 
 
+# Models compared record by record ----------------------------------------------
+
+
+def _scored_records(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.scored_records(read_table(spark, root, "record_scores"), line_source.valid_current_lines(spark, root, "test"))
+
+
+def paired_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of models: how much their absolute errors differ on records that both scored."""
+    return comparisons.paired_errors(_scored_records(spark, root))
+
+
+def residual_by_feature_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and feature slot: correlation of the residual with the slot, on known years."""
+    return comparisons.residual_correlations(_scored_records(spark, root).where("label <> 0"))
+
+
+def blended_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: its errors beside those of all models' mean prediction on the same records."""
+    return comparisons.blend_report(_scored_records(spark, root))
+
+
+def scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved model and test file: lines that were never scored or were delivered again since."""
+    lines = line_source.classify_lines(line_source.current_lines(read_table(spark, root, "test_lines")))
+    due = line_source.labelled_rows(lines, ("landed_at",)).drop("features")
+    return comparisons.scoring_backlog(model_catalog(spark, root), read_table(spark, root, "record_scores"), due)
+
+
 # Model store and scoring requests ----------------------------------------------
 
 
@@ -275,6 +304,11 @@ def feature_drift_by_split(spark: SparkSession, root: str) -> DataFrame:
     return labels.feature_drift(line_source.valid_current_splits(spark, root))
 
 
+def feature_correlations(spark: SparkSession, root: str, threshold: float | None = 0.0) -> DataFrame:
+    """Correlation of every pair among the year (slot 0) and the feature slots, on known years."""
+    return comparisons.slot_correlations(line_source.above(_train(spark, root), threshold), line_source.DEFAULT_WIDTH)
+
+
 def label_mean(spark: SparkSession, root: str, threshold: float | None = None) -> DataFrame:
     """Mean year of training records above an optional threshold."""
     return labels.label_mean(line_source.above(_train(spark, root), threshold), threshold)

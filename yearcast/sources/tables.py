@@ -27,6 +27,16 @@ SCORED_ROWS_SCHEMA = T.StructType(
     ]
 )
 
+RECORD_SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("scored_at", T.TimestampType()),
+    ]
+)
+
 MODEL_DIRS_SCHEMA = T.StructType(
     [
         T.StructField("dir_name", T.StringType()),
@@ -50,6 +60,7 @@ SCHEMAS = {
     "train_lines": LINES_SCHEMA,
     "test_lines": LINES_SCHEMA,
     "scored_rows": SCORED_ROWS_SCHEMA,
+    "record_scores": RECORD_SCORES_SCHEMA,
     "model_dirs": MODEL_DIRS_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
 }
