@@ -73,6 +73,11 @@ def glm_job(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, training.glm_job(spark, root), fresh_folder(spark, "glm-job"))
 
 
+def elastic_net_tuning_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per elastic-net penalty: cross-validated and test errors, and which penalty is chosen."""
+    return training.tune_elastic_net(spark, root)
+
+
 def index_features(spark: SparkSession, root: str) -> DataFrame:
     """Per slot: distinct values (capped at 3), whether categorical, and its categories."""
     train, _ = training.load_splits(spark, root)

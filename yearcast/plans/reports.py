@@ -334,6 +334,13 @@ def baseline_mean_job(spark: SparkSession, root: str, threshold: float = BASELIN
     return labels.baseline_report(kept_labels("train_lines"), kept_labels("test_lines"), threshold)
 
 
+def leak_free_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write new training and test tables that share no record; return every line's old and new side."""
+    folder = fresh_folder(spark, "leak-free-split")
+    ingest.write_leak_free_split(line_source.valid_current_splits(spark, root), folder)
+    return spark.read.parquet(folder).select("source", "file_name", "line_no", "label", "in_both", "share")
+
+
 def labelled_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Valid current train records written as text lines and read back unchanged."""
     path = fresh_folder(spark, "records-text")

@@ -27,6 +27,8 @@ GBT_THRESHOLD = 1980.0
 SWEEP_DEPTHS = tuple(range(16, 30))
 TUNING_DEPTHS = (15, 16, 17, 18, 20, 22)
 TRAIN_RATIO = 0.8
+PENALTIES = (0.001, 0.5, 5.0, 50.0)
+FOLDS = 5
 
 
 @dataclass
@@ -377,6 +379,43 @@ def forest_tuning_job(spark: SparkSession, root: str, seed: int = M.DEFAULT_SEED
     return JobResult(summary, {"candidates": tuned.candidates}, tuned.model, None, [scored_test])
 
 
+def tune_elastic_net(
+    spark: SparkSession,
+    root: str,
+    penalties: tuple[float, ...] = PENALTIES,
+    threshold: float | None = GBT_THRESHOLD,
+    overrides: Mapping[str, Any] | None = None,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Choose the elastic-net penalty by cross-validation on years above the threshold.
+
+    A line's fold follows from its number. Every penalty is fitted without each fold that
+    holds lines and measured on it, then fitted on all training lines and measured on the
+    test lines. The lowest mean RMSE over the folds wins; on a tie, the smallest penalty.
+    """
+    train, test = load_splits(spark, root, threshold)
+    fold = F.pmod("line_no", F.lit(FOLDS))
+    folds = [row[0] for row in train.select(fold).distinct().collect()]
+    test = M.persisted(test)
+
+    def measured(candidate: tuple[float, int | None]) -> tuple[float | None, float | None]:
+        penalty, held_out = candidate
+        rows, unseen = (train, test) if held_out is None else (train.where(fold != held_out), train.where(fold == held_out))
+        regressor = M.elastic_net({**(overrides or {}), "regParam": penalty})
+        return _metric_row(M.score(M.linear_pipeline(regressor).fit(rows), unseen))
+
+    candidates = [(penalty, held_out) for penalty in penalties for held_out in (*folds, None)]
+    try:
+        found = dict(zip(candidates, _run_candidates(candidates, measured, parallelism)))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    cv = {penalty: sum(found[penalty, f][0] for f in folds) / len(folds) for penalty in penalties}
+    best = min(penalties, key=lambda penalty: (cv[penalty], penalty))
+    rows = [(penalty, cv[penalty], *found[penalty, None], penalty == best) for penalty in penalties]
+    return spark.createDataFrame(rows, "lambda double, cv_rmse double, test_rmse double, test_mae double, chosen boolean")
+
+
 def score_saved_model(
     spark: SparkSession, root: str, model_path: str, lowest_year: int, width: float
 ) -> JobResult:
