@@ -39,6 +39,19 @@ def test_uncompressed_records_and_wrong_lengths():
     assert [x[3] for x in found if x[2]] == [f"<urn:record:{i}>" for i in (0, 2, 3)]
 
 
+def test_record_directly_behind_a_cut_one():
+    """Uncompressed archives in which a record was cut on purpose, in its payload or its head."""
+    made, _ = archive(4)
+    plain = [warc._member(io.BufferedReader(io.BytesIO(m)), 0)[0] for m in made]
+    name = lambda i: f"<urn:record:{i}>"
+    body = plain[1].index(b"\r\n\r\n")
+    for cut in (len(plain[1]) // 2, len(plain[1]) - 4, body - 30, 40, 12):
+        first, second = len(plain[0]), len(plain[0]) + cut
+        third = second + len(plain[2])
+        found = read(plain[0] + plain[1][:cut] + plain[2] + plain[3])
+        assert found == [(0, first, True, name(0)), (first, second, False, None), (second, third, True, name(2)), (third, third + len(plain[3]), True, name(3))]
+
+
 def test_pages_round_trip(spark, folder):
     rows = [(1, "http://a.org/ x", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u", None), (4, "u", ""), (5, "u", "ü" * 70_000), (2, None, "<p>same</p>"), (None, "u", "<p>same</p>")]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, payload string")

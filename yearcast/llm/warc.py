@@ -27,7 +27,8 @@ from yearcast.plans.workspace import ensure_checkpoint_dir
 ARCHIVE_BYTES = 512 * 2**20
 CHUNK = 1 << 14
 MAX_HEAD = 1 << 20
-STARTS = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.[01]\r\n")
+STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 ID = "urn:record:"
 
 
@@ -98,6 +99,11 @@ def _plain(source: io.BufferedReader, at: int) -> tuple[bytes, int]:
     return source.read(end - at), end
 
 
+def _fields(lines: bytes) -> dict[str, str]:
+    """Fields of head lines, with names in lower case."""
+    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n"))}
+
+
 def read_record(source: io.BufferedReader, at: int) -> tuple[dict[str, str], bytes, int]:
     """Head fields (names in lower case), block and end of the record at a place, or `Damaged`."""
     source.seek(at)
@@ -105,7 +111,10 @@ def read_record(source: io.BufferedReader, at: int) -> tuple[dict[str, str], byt
     if not re.match(rb"WARC/1\.[01]\r\n", raw):
         raise Damaged("no version line")
     head, found, rest = raw.partition(b"\r\n\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
+    # A head that was cut short runs on into that of the record behind it.
+    if any(REQUIRED <= _fields(head[m.end() :]).keys() for m in re.finditer(rb"WARC/1\.[01]\r\n", head) if m.start()):
+        raise Damaged("another record starts inside the head")
+    fields = _fields(head.partition(b"\r\n")[2])
     length = fields.get("content-length", "")
     if not found or not length.isascii() or not length.isdigit():
         raise Damaged("no valid length")
@@ -120,13 +129,13 @@ def read_record(source: io.BufferedReader, at: int) -> tuple[dict[str, str], byt
 
 def starts_after(source: io.BufferedReader, at: int) -> Iterator[int]:
     """Places from `at` on where a gzip member or a version line may start."""
-    base, tail = max(0, at - 1), b""
+    base, tail = at, b""
     source.seek(base)
     while chunk := source.read(1 << 20):
         seen = tail + chunk
         start = base - len(tail)
         for m in STARTS.finditer(seen):
-            if start + m.start() >= at and (m.end() > len(tail) or not tail):
+            if m.end() > len(tail):
                 yield start + m.start()
         base += len(chunk)
         source.seek(base)
