@@ -67,6 +67,15 @@ def test_pages_round_trip(spark, folder):
     assert warc.records(warc.archived(pages.limit(0), folder)).collect() == []
 
 
+def test_every_payload_of_a_repeated_id_is_stored(spark, folder):
+    rows = [(1, "<p>only here</p>"), (1, "<p>copied</p>"), (2, "<p>copied</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' as url")
+    found = warc.records(warc.archived(pages, folder)).collect()
+    assert sorted((r["record_id"], r["record_type"], r["payload_digest"]) for r in found) == sorted(
+        (f"urn:record:{i}", kind, warc.digest(html.encode())) for (i, html), kind in zip(rows, ("response", "revisit", "response"))
+    )
+
+
 def test_gaps_are_reported_by_the_reader(spark, folder):
     made, at = archive(3)
     path, out = create(folder, ".warc.gz")

@@ -171,14 +171,16 @@ def archived(pages: DataFrame, folder: str, id_column: str = "page_id", url_colu
 
     Of pages with equal payloads of at least `least_bytes`, the one with the largest id is
     stored and the others refer to it. Null payloads are empty ones. Rows that repeat the
-    stored page, and rows without an id, are stored as well. Other input columns are not read.
+    stored page, and rows without an id, are stored as well. Where an id occurs with several
+    payloads, each is stored or refers to a copy of its own; a revisit's payload digest tells
+    which record of that id it means. Other input columns are not read.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
-    keyed = rows.where(F.octet_length("payload") >= least_bytes).select("id", F.sha1("payload").alias("sha1"))
+    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    keyed = rows.where(F.octet_length("payload") >= least_bytes).select("id", "sha1")
     stored = keyed.groupBy("sha1").agg(F.max("id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = keyed.join(stored, "sha1").where("id <> stored").select("id", "stored").distinct().checkpoint()
+    revisits = keyed.join(stored, "sha1").where("id <> stored").select("id", "sha1", "stored").distinct().checkpoint()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +203,7 @@ def archived(pages: DataFrame, folder: str, id_column: str = "page_id", url_colu
             yield pd.DataFrame({"path": [uri], "bytes": [size]})
 
     text = lambda c: F.col(c).cast("string").alias(c)  # ids keep every digit on their way through pandas
-    joined = rows.join(broadcast_if_small(revisits), "id", "left").select(text("id"), "url", "payload", text("stored"))
+    joined = rows.join(broadcast_if_small(revisits), ["id", "sha1"], "left").select(text("id"), "url", "payload", text("stored"))
     return joined.mapInPandas(write, "path string, bytes long").checkpoint()
 
 
