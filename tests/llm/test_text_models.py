@@ -17,6 +17,19 @@ def test_article_without_the_rest_of_the_page():
     assert isinstance(main_text.main_text(deep, model), str)
 
 
+def test_forms_around_and_beside_an_article():
+    model = main_text.default_model()
+    article = "<h1>Ferry runs again</h1><p>It runs again from Monday on, every half hour.</p><p>Tickets cost the same as before.</p>"
+    wanted = "Ferry runs again\n\nIt runs again from Monday on, every half hour.\n\nTickets cost the same as before."
+    menu, controls = '<div class="menu"><a href="/">Home</a></div>', "<select><option>One</option></select><button>Go</button>"
+    for start, end in (("<article>", "</article>"), ('<div class="content">', "</div>"), ("<div>", "</div>")):
+        page = f'<body><form method="post" id="f">{menu}{start}{article}{controls}{end}<div class="footer"><p>All rights reserved.</p></div></form></body>'
+        assert main_text.main_text(page, model) == wanted
+    letter = '<form action="/join"><h3>Stay in touch</h3><p>We write to you once a month.</p><input name="mail"><button>Join</button></form>'
+    assert main_text.main_text(f"<body><article>{article}</article>{letter}</body>", model) == wanted
+    assert main_text.main_text(f"<body><article>{letter}{article}</article></body>", model) == wanted
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     model = main_text.Model({"tag p": 0.7, "tag div": -0.4, "any": 0.2}, {(0, 0): 0.9, (0, 1): -1.1, (1, 0): -0.3, (1, 1): 0.8})
     nodes, _ = main_text.parsed("<div><p>a</p><div><p>b</p></div></div><p>c</p>")

@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Elements whose text is never shown as part of an article, whatever the model says.
-HIDDEN = {"script", "style", "template", "noscript", "head", "title", "textarea", "select", "option", "button", "form", "iframe", "svg", "object", "canvas"}
+# Elements whose text is never shown as part of an article, whatever the model says. Forms
+# aren't among them, because some pages stand inside one as a whole.
+HIDDEN = {"script", "style", "template", "noscript", "head", "title", "textarea", "select", "option", "button", "iframe", "svg", "object", "canvas"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 # Elements that run inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,7 +35,7 @@ TOKEN = re.compile(
     re.S,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-LABEL = re.compile(r"\bdata-main\b", re.I)
+LABEL = re.compile(r"\bdata-main\b(=no\b)?", re.I)
 
 
 @dataclass
@@ -100,7 +101,8 @@ def parsed(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         above = nodes[open_nodes[-1]]
         names = [n for found in NAMES.findall(m["rest"]) for n in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(found)).lower())]
-        nodes.append(Node(open_nodes[-1], tag, names, above.labelled or bool(LABEL.search(m["rest"])), above.hidden or tag in HIDDEN))
+        label = LABEL.search(m["rest"])
+        nodes.append(Node(open_nodes[-1], tag, names, not label[1] if label else above.labelled, above.hidden or tag in HIDDEN))
         links = 0
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -111,7 +113,8 @@ def parsed(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         text(page[at:])
     flush()
     for node in nodes:
-        node.features = _features(node)
+        if not node.hidden:  # a control or script says nothing about the text around it
+            node.features = _features(node)
     return nodes, blocks
 
 
@@ -169,7 +172,8 @@ class Model:
 def trained(pages: list[str], rounds: int = 150, rate: float = 0.3, shrink: float = 0.003) -> Model:
     """Model fitted to pages whose main elements carry the attribute ``data-main``.
 
-    An element inside a marked one is main text too. Each round moves every weight towards
+    An element inside a marked one is main text too, unless it or one between them has
+    ``data-main=no``. Each round moves every weight towards
     the difference between its observed and its expected count, scaled by past steps.
     """
     trees = [parsed(p)[0] for p in pages]
