@@ -14,9 +14,6 @@ from yearcast.llm import contamination, jobs, language, quality, simhash
 from yearcast.llm.rows import broadcast_if_small
 from yearcast.plans.workspace import fresh_folder
 
-# A language is accepted from this mean probability on; four even guesses have 0.25 each.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose doc_id isn't among the rejected; those without an id stay."""
@@ -30,12 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without an identified language; known languages train the network."""
-    network = language.learned(docs, key="doc_id")
+    """Drop documents without an identified language; known languages train the network.
+
+    The network names the likeliest of these, and a text that is in none of them is told by its
+    byte runs, which are rarer than those of the labelled documents.
+    """
+    sample = language.sampled(docs, key="doc_id")
+    network = language.trained([t for _, t in sample], [label for label, _ in sample]) if sample else None
+    known = language.in_known_language(language.familiarity(sample), F.col("text"))
     row = F.struct(*docs.columns).alias("row")
-    found = docs.select(row, language.predicted(network, F.col("text")).alias("found"))
-    accepted = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(accepted).select("row.*")
+    found = docs.select(row, language.predicted(network, F.col("text")).alias("found"), known.alias("known"))
+    return found.where((F.col("found.lang") != language.UNKNOWN) & F.col("known")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,3 +24,15 @@ def test_stages_keep_columns_and_decide(spark, tmp_path):
     assert set(range(100, 112)) <= set(kept["benchmark decontamination"])
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert Counter(r["doc_id"] for r in packed) == Counter(kept["benchmark decontamination"])
+
+
+def test_texts_in_an_unlearned_language_are_dropped(spark, tmp_path):
+    """Made-up sentences in two labelled languages, and texts in others without a label."""
+    parts = {"en": "the old mill boat river came late with fish and never turned again".split(), "de": "die alte mühle boot fluss kam spät mit fisch und drehte sich nie wieder".split()}
+    text = lambda lang, i: " ".join(parts[lang][(i * k + k * k) % 13] for k in range(1, 40)) + "."
+    rows = [(1000 * n + i, text(lang, i), lang) for n, lang in enumerate(parts) for i in range(60)]
+    others = ["Vanha mylly joen rannalla ei ole pyörinyt pitkän talven suuren tulvan jälkeen. ", "Stary młyn nad rzeką nie obracał się od czasu wielkiej powodzi. ", "Старая мельница у реки не вращалась со времени наводнения. "]
+    rows += [(5000 + i, other * 4, None) for i, other in enumerate(others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, str(tmp_path)).collect()}
+    assert kept == {i for i, _, lang in rows if lang}

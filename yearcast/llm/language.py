@@ -26,6 +26,10 @@ SAMPLE_DOCS = 400
 SAMPLE_CHARS = 1_000
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
+OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
+# Runs of three bytes are counted in this many places, a prime number.
+RUN_PLACES = 65_521
+FOLDS = 5
 
 
 def windows(text: str) -> np.ndarray:
@@ -124,8 +128,8 @@ def _gradients(weights: list[np.ndarray], rows: np.ndarray, wanted: np.ndarray)
     return [d_embedding, *d_filters, back.sum(axis=0), hidden.T @ off, off.sum(axis=0)]
 
 
-def learned(labelled: DataFrame, key: str, text_column: str = "text", label_column: str = "lang") -> Network | None:
-    """Network trained on a bounded sample of labelled texts; None without any.
+def sampled(labelled: DataFrame, key: str, text_column: str = "text", label_column: str = "lang") -> list[tuple[str, str]]:
+    """A bounded sample of labelled texts, as sorted pairs of label and text.
 
     Of each language about `SAMPLE_DOCS` documents are drawn by a hash of `key`, and of each a
     stretch of `SAMPLE_CHARS` characters. Rows without a text or label don't count.
@@ -134,13 +138,72 @@ def learned(labelled: DataFrame, key: str, text_column: str = "text", label_colu
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts:
-        return None
+        return []
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
     share = F.coalesce(*[F.when(F.col("label") == label, min(1.0, SAMPLE_DOCS / n)) for label, n in counts.items()])
     start = F.pmod(F.xxhash64("key", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
     sample = rows.where(draw < share).select("label", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "key")
-    found = sorted(((r["label"], r["text"]) for r in sample.limit(2 * SAMPLE_DOCS * len(counts)).collect()))
-    return trained([t for _, t in found], [label for label, _ in found])
+    return sorted(((r["label"], r["text"]) for r in sample.limit(2 * SAMPLE_DOCS * len(counts)).collect()))
+
+
+def learned(labelled: DataFrame, key: str, text_column: str = "text", label_column: str = "lang") -> Network | None:
+    """Network trained on the texts that `sampled` draws; None without any."""
+    found = sampled(labelled, key, text_column, label_column)
+    return trained([t for _, t in found], [label for label, _ in found]) if found else None
+
+
+def byte_runs(text: str) -> np.ndarray:
+    """Place of every run of three bytes in a text's lower-case words; digits and marks don't count."""
+    raw = np.frombuffer(f" {OTHER_THAN_LETTERS.sub(' ', text)} ".lower().encode(), np.uint8).astype(np.int64)
+    return ((raw[:-2] << 16) + (raw[1:-1] << 8) + raw[2:]) % RUN_PLACES
+
+
+@dataclass(frozen=True)
+class Familiarity:
+    """How common byte runs are in each learned language, and how common those of a text must be.
+
+    The network has to choose among the languages it learned, and is often sure of one for a
+    text in none of them. The mean log probability of a text's byte runs tells these apart.
+    """
+
+    logs: tuple[np.ndarray, ...]
+    least: tuple[float, ...]
+
+    def known(self, text: str) -> bool:
+        """Whether the text is as common in one of the languages as its own documents are."""
+        runs = byte_runs(text)
+        return any(logs[runs].mean() >= least for logs, least in zip(self.logs, self.least))
+
+
+def familiarity(sample: list[tuple[str, str]]) -> Familiarity:
+    """Byte runs of each language in a sample, with the bound that its documents set.
+
+    Each document is scored by the runs of the other folds, so it is held out. The bound lies
+    below the lower quartile of these scores by three times the distance of the quartiles, and
+    by 1.5 at least, because a few documents of one kind are closer together than a language.
+    Wrongly labelled documents hardly move it, nor do other languages.
+    """
+    logs, least = [], []
+    log = lambda counts: np.log((counts + 0.01) / (counts + 0.01).sum()).astype(np.float32)
+    for language in sorted({label for label, _ in sample}):
+        runs = [byte_runs(t) for label, t in sample if label == language]
+        folds = [np.bincount(np.concatenate([np.empty(0, np.int64), *runs[k::FOLDS]]), minlength=RUN_PLACES) for k in range(FOLDS)]
+        total = sum(folds)
+        others = [log(total - fold) for fold in folds]
+        low, high = np.quantile([others[i % FOLDS][r].mean() for i, r in enumerate(runs)], [0.25, 0.75])
+        logs.append(log(total))
+        least.append(float(low - max(1.5, 3 * (high - low))))
+    return Familiarity(tuple(logs), tuple(least))
+
+
+def in_known_language(known: Familiarity, text: Column) -> Column:
+    """Whether a text is in one of the learned languages; false for texts without a letter."""
+
+    @F.pandas_udf("boolean")
+    def judge(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and LETTER.search(t)) and known.known(t) for t in texts], dtype=bool)
+
+    return judge(text)
 
 
 def predicted(network: Network | None, text: Column) -> Column:
