@@ -30,9 +30,12 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     """Drop documents without an identified language; known languages train the network.
 
     The network names the likeliest of these, and a text that is in none of them is told by its
-    byte runs, which are rarer than those of the labelled documents.
+    byte runs, which are rarer than those of the labelled documents. Raises ValueError when
+    there are texts but none has a label, because nothing can be identified then.
     """
     sample = language.sampled(docs, key="doc_id")
+    if not sample and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document with text has a language label (column lang) to learn from")
     network = language.trained([t for _, t in sample], [label for label, _ in sample]) if sample else None
     known = language.in_known_language(language.familiarity(sample), F.col("text"))
     row = F.struct(*docs.columns).alias("row")

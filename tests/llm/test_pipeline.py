@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.conftest import ROWS
 
@@ -36,3 +38,10 @@ def test_texts_in_an_unlearned_language_are_dropped(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, str(tmp_path)).collect()}
     assert kept == {i for i, _, lang in rows if lang}
+
+
+def test_a_corpus_without_language_labels_is_an_error(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Some words."), (2, None)], "doc_id long, text string").selectExpr("*", "cast(null as string) as lang")
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
+    assert corpus_pipeline.keep_identified(spark, docs.where("text is null"), str(tmp_path)).collect() == []
