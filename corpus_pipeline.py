@@ -7,23 +7,38 @@ batch of each document instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearcast.llm import contamination, jobs, language, quality, simhash
 from yearcast.llm.rows import broadcast_if_small
 from yearcast.plans.workspace import fresh_folder
 
+KEY = "_row_key"
+
+def row_key() -> Column:
+    """What tells a document's row from others: its id and text, so only exact repeats share it.
+
+    It is never null, and in its order ids come first and rows without one last.
+    """
+    text = F.sha1(F.coalesce("text", F.lit("")).cast("binary"))
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"), text.alias("text"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Key and text of every document."""
+    return docs.select(row_key().alias(KEY), "text")
+
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't among the rejected; those without an id stay."""
-    ids = rejected.select("doc_id").where("doc_id is not null").distinct().checkpoint()
-    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose row key isn't among the rejected."""
+    keys = rejected.select(KEY).distinct().checkpoint()
+    return docs.join(broadcast_if_small(keys), row_key() == F.col(KEY), "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return without(docs, quality.judged(docs).where("not kept"))
+    return without(docs, quality.judged(keyed(docs), id_column=KEY).where("not kept"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,7 +48,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     byte runs, which are rarer than those of the labelled documents. Raises ValueError when
     there are texts but none has a label, because nothing can be identified then.
     """
-    sample = language.sampled(docs, key="doc_id")
+    sample = language.sampled(docs.select(row_key().alias(KEY), "text", "lang"), key=KEY)
     if not sample and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
         raise ValueError("no document with text has a language label (column lang) to learn from")
     network = language.trained([t for _, t in sample], [label for label, _ in sample]) if sample else None
@@ -45,18 +60,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each near-duplicate group, and one row of it."""
-    groups = simhash.grouped(docs, shingle_words=3, distance=2)
-    firsts = without(docs, groups.where("doc_id <> component_id"))
+    groups = simhash.grouped(keyed(docs), shingle_words=3, distance=2, id_column=KEY)
+    firsts = without(docs, groups.where(F.col(KEY) != F.col("component_id")))
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return firsts
     once = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return without(firsts, repeated).union(once)
+    return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return without(docs, contamination.leaks(docs, jobs.table(spark, root, "benchmark")))
+    return without(docs, contamination.leaks(keyed(docs), jobs.table(spark, root, "benchmark"), id_column=KEY))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

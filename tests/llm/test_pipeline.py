@@ -45,3 +45,29 @@ def test_a_corpus_without_language_labels_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="language label"):
         corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
     assert corpus_pipeline.keep_identified(spark, docs.where("text is null"), str(tmp_path)).collect() == []
+
+
+WORDS = "north wind over hills brought rain snow fog hail frost clouds thunder and then quiet sun for weeks along coast roads".split()
+LEAK = "Which metal is liquid at room temperature and was once used in thermometers all over the world"
+
+
+def story(n):
+    """A made-up text that shares few runs of words with those of other numbers."""
+    return " ".join(" ".join(f"{WORDS[(n * 7 + k * 3 + j * j) % 20]}{n}" if j == 2 else WORDS[(n * 5 + k * (n + 1) + j * 3) % 20] for j in range(7)).capitalize() + "." for k in range(12))
+
+
+def kept_texts(spark, stage, rows, root):
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' as lang")
+    return Counter((r["doc_id"], r["text"]) for r in stage(spark, docs, str(root)).collect())
+
+
+def test_verdicts_reach_rows_without_an_id(spark, tmp_path):
+    """Made-up junk, a copy and a benchmark item, none of them with an id."""
+    spark.createDataFrame([(1, LEAK)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    good = [(i, story(i)) for i in range(8)] + [(None, story(8))]
+    for stage, bad in (
+        (corpus_pipeline.keep_good, "w### | " * 60),
+        (corpus_pipeline.keep_one_of_each_group, story(0)),
+        (corpus_pipeline.keep_clean_of_benchmark, f"{story(9)} {LEAK}"),
+    ):
+        assert kept_texts(spark, stage, [*good, (None, bad)], tmp_path) == Counter(good)
