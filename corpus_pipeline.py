@@ -59,14 +59,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group, and one row of it."""
-    groups = simhash.grouped(keyed(docs), shingle_words=3, distance=2, id_column=KEY)
-    firsts = without(docs, groups.where(F.col(KEY) != F.col("component_id")))
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    """Keep the first document of each near-duplicate group, and one row of it.
+
+    Different texts under one id are different documents.
+    """
+    groups = simhash.grouped(keyed(docs), shingle_words=3, distance=2, id_column=KEY).checkpoint()
+    first = F.col(KEY) == F.col("component_id")
+    firsts = without(docs, groups.where(~first))
+    repeated = groups.where(first).groupBy(KEY).count().where("count > 1").select(KEY).checkpoint()
     if repeated.isEmpty():
         return firsts
-    once = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    once = firsts.withColumn(KEY, row_key()).join(broadcast_if_small(repeated), KEY, "left_semi").dropDuplicates([KEY])
+    return without(firsts, repeated).union(once.select(docs.columns))
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

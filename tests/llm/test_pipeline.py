@@ -71,3 +71,10 @@ def test_verdicts_reach_rows_without_an_id(spark, tmp_path):
         (corpus_pipeline.keep_clean_of_benchmark, f"{story(9)} {LEAK}"),
     ):
         assert kept_texts(spark, stage, [*good, (None, bad)], tmp_path) == Counter(good)
+
+
+def test_different_texts_of_one_id_are_decided_apart(spark, tmp_path):
+    """A made-up id with two good texts, one of them twice, and one that is junk."""
+    good = [(i, story(i)) for i in range(8)] + [(3, story(9))]
+    assert kept_texts(spark, corpus_pipeline.keep_one_of_each_group, [*good, (3, story(9)), (None, story(10)), (None, story(10))], tmp_path) == Counter([*good, (None, story(10))])
+    assert kept_texts(spark, corpus_pipeline.keep_good, [*good, (3, "w### | " * 60)], tmp_path) == Counter(good)
