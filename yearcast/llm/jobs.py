@@ -8,10 +8,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearcast.llm import batches, contamination, language, main_text, quality, shards, simhash, token_codes, url_rules, warc
+from yearcast.llm import (
+    batches,
+    clusters,
+    contamination,
+    language,
+    main_text,
+    quality,
+    shards,
+    simhash,
+    token_codes,
+    toxicity,
+    url_rules,
+    warc,
+    whitening,
+)
 from yearcast.plans.workspace import fresh_folder
 
 # Hosts and starts of paths, with what to do about their pages.
@@ -94,10 +108,35 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("page_id", "url", main_text.extracted(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training, a fifth of them by id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a fifth of them, by id, is held out from training."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    docs = table(spark, root, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
     network = language.learned(docs.where("not held_out"), key="doc_id")
     found = docs.select("doc_id", "held_out", language.predicted(network, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding of 64 finite components, with the distance to its centroid."""
+    return clusters.clustered(table(spark, root, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    return whitening.whitened(table(spark, root, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document and its offending sentences; a fifth of the documents, by id, is
+    held out from training."""
+    docs = table(spark, root, "documents")
+    model = toxicity.learned(docs, table(spark, root, "labels").where(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), toxicity.judged(model, F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.offending"
+    )

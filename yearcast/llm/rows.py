@@ -61,3 +61,15 @@ def broadcast_if_small(rows: DataFrame, most: int = 500_000) -> DataFrame:
     above the limit Spark shuffles both sides.
     """
     return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def drawn(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
+    """About `most` rows of each label, or all if it has fewer, chosen by a hash of `key`.
+
+    Rows without a label are left out. Labels are counted first, so there should be few of them.
+    """
+    rows = rows.where(F.col(label).isNotNull())
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+    shares = [F.when(F.col(label) == value, min(1.0, most / n)) for value, n in counts.items()]
+    return rows.where(draw < F.coalesce(*shares, F.lit(0.0)))
