@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from yearcast.operators import forests
 from yearcast.operators import models as M
 from yearcast.plans import training
 from yearcast.plans.workspace import fresh_folder
@@ -157,21 +160,60 @@ def test_grid_search_picks_lowest(spark, sf0001):
     assert tuned.best_depth == best["depth"] and tuned.validation_rmse == best["validation_rmse"]
 
 
-def test_depth_sweep_reuses_only_identical_forests(spark, sf0001):
-    # With one megabyte for split statistics a level needs several passes, as large forests do.
-    small = {"numTrees": 5, "maxMemoryInMB": 1}
+def test_cut_forest_equals_shallower_fits(spark, sf0001):
     train, test = training.load_splits(spark, sf0001, threshold=1980.0, for_trees=True)
+    # A made-up slot with two values, so some splits are by category.
+    two_valued = F.concat("features", F.array((F.col("label") > 2004).cast("double") * 3))
+    train, test = train.withColumn("features", two_valued), test.withColumn("features", two_valued)
     indexing = training.fit_indexed(train)
-    indexed_train, indexed_test = indexing.transform(train), indexing.transform(test)
-    grown = max(t.depth for t in M.forest(M.DEFAULT_SEED, {**small, "maxDepth": 29}).fit(indexed_train).trees)
-    assert grown < 29
-    depths = (2, grown, grown + 1, 29)
-    swept = {r["depth"]: r["rmse"] for r in training.depth_sweep(spark, sf0001, depths=depths, overrides=small).collect()}
-    assert sorted(swept) == sorted(depths)
-    for depth in (2, grown, grown + 1):
-        model = M.forest(M.DEFAULT_SEED, {**small, "maxDepth": depth}).fit(indexed_train)
-        rmse = _rmse(model.transform(indexed_test))
-        assert abs(rmse - swept[depth]) <= 1e-12 * rmse
+    train, test = indexing.transform(train), indexing.transform(test)
+    fitted = lambda depth: M.forest(5, {"numTrees": 4, "maxDepth": depth}).fit(train)
+    depths = (0, 2, 5, 9)
+    cut = test.select("*", forests.predictions_by_depth(fitted(9), test, depths).alias("cut"))
+    for i, depth in enumerate(depths):
+        off = fitted(depth).transform(cut).agg(F.max(F.abs(F.col("prediction") - F.col("cut")[i])), F.count("cut")).first()
+        assert off[0] < 1e-9 and off[1] > 0
+
+
+def test_depth_sweep_has_a_row_per_depth(spark, sf0001):
+    rows = training.depth_sweep(spark, sf0001, depths=(1, 4, 2), overrides={"numTrees": 3}).collect()
+    assert [r["depth"] for r in rows] == [1, 2, 4] and all(0 < r["mae"] <= r["rmse"] for r in rows)
+
+
+def test_forest_tuning_job_reports_the_chosen_depth(spark, sf0001):
+    done = training.forest_tuning_job(spark, sf0001, depths=(3, 1), overrides={"numTrees": 3})
+    row, candidates = done.summary.first(), {r["depth"]: r["validation_rmse"] for r in done.reports["candidates"].collect()}
+    assert candidates[row["best_depth"]] == row["validation_rmse"] == min(candidates.values())
+    assert max(t.depth for t in done.model.stages[-1].trees) == row["best_depth"]
+    test = L.valid_current_lines(spark, sf0001, "test")
+    assert _rmse(done.model.transform(test)) == pytest.approx(row["test_rmse"])
+    assert row["test_mse"] == pytest.approx(row["test_rmse"] ** 2) and row["test_mae"] <= row["test_rmse"]
+    done.release()
+
+
+def test_saved_model_reports_equal_a_direct_calculation(spark, sf0001):
+    train, test = training.load_splits(spark, sf0001)
+    model = M.fit(M.linear_pipeline(M.glm()), train).model
+    path = store.entry_path(fresh_folder(spark, "store-test"), "LinReg_2.0_0")
+    store.save_pipeline(model, path, overwrite=False)
+    done = training.score_saved_model(spark, sf0001, path, 1995, 3.0)
+    scored = [(r["label"], r["prediction"] - r["label"]) for r in model.transform(test).collect() if r["label"] >= 1995]
+    errors = np.abs([e for _, e in scored])
+    row = done.summary.first()
+    assert row["n_test"] == len(errors)
+    assert row["test_mae"] == pytest.approx(errors.mean()) and row["test_mse"] == pytest.approx((errors**2).mean())
+    buckets = {r["bucket_low"]: (r["count"], r["percent"]) for r in done.reports["histogram"].collect()}
+    assert buckets == {
+        3.0 * b: (n, pytest.approx(100 * n / len(errors), abs=0.0051)) for b, n in Counter((errors // 3).astype(int).tolist()).items()
+    }
+    profile = {r["label"]: r for r in done.reports["profile"].collect()}
+    for label in {x for x, _ in scored}:
+        own = np.abs([e for x, e in scored if x == label])
+        found = profile.pop(label)
+        assert (found["n"], found["max_error"], found["min_error"]) == (len(own), pytest.approx(own.max()), pytest.approx(own.min()))
+        assert found["mean_error"] == pytest.approx(own.mean())
+    assert not profile
+    done.release()
 
 
 def test_layout_of_training_rows_ignores_the_cores(spark, sf0001):

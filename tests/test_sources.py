@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from yearcast.plans import ingest
@@ -48,6 +48,18 @@ def test_ragged_scan_accepts_any_width_and_keeps_copies(spark):
     assert observation.get == {"accepted": 5, "rejected": 2}
 
 
+def test_rejected_lines_are_reported_as_a_warning(spark, caplog):
+    scanned, observation = L.scan_labelled(made_up_lines(spark))
+    L.report_when_observed(observation, "made-up lines")
+    scanned.count()
+    for _ in range(100):
+        if caplog.records:
+            break
+        time.sleep(0.1)
+    (record,) = caplog.records
+    assert record.levelname == "WARNING" and record.getMessage() == "made-up lines: 5 lines accepted, 2 rejected"
+
+
 def test_thresholds(spark):
     df = spark.createDataFrame([(1979.0,), (1980.0,), (1981.0,)], "label double")
     assert L.above(df, 1980).count() == 1

@@ -103,6 +103,33 @@ def scoring_backlog(catalog: DataFrame, scores: DataFrame, lines: DataFrame) ->
     return backlog.where((F.col("n_missing") > 0) | (F.col("n_stale") > 0))
 
 
+def scores_as_delivered(scores: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every distinct score with the delivery of its line that was in force when it was written.
+
+    `lines` holds every delivery (landed_at) of every line with its label, null if it isn't
+    valid. Deliveries and scores of a line are put in order of time together, and each score
+    takes the last delivery before it; this needs one shuffle by line and no comparison of pairs.
+    `superseded` tells that another delivery came later.
+    """
+    delivered = lines.select(*RECORD, F.col("landed_at").alias("at"), F.struct("landed_at", "label").alias("line"))
+    written = scores.distinct().select(*RECORD, F.col("scored_at").alias("at"), F.struct("model", "scored_at", "prediction").alias("score"))
+    line = Window.partitionBy(*RECORD)
+    so_far = line.orderBy("at", F.col("score").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = delivered.unionByName(written, allowMissingColumns=True).select(
+        *RECORD, "at", "score", F.last("line", ignorenulls=True).over(so_far).alias("line"), F.max("line.landed_at").over(line).alias("latest")
+    )
+    return both.where("score is not null").select(
+        "score.model",
+        *RECORD,
+        "score.scored_at",
+        "score.prediction",
+        "line.landed_at",
+        "line.label",
+        F.abs(F.col("score.prediction") - F.col("line.label")).alias("difference"),
+        F.coalesce(F.col("latest") > F.col("at"), F.lit(False)).alias("superseded"),
+    )
+
+
 def slot_correlations(labelled: DataFrame, width: int) -> DataFrame:
     """Correlation of every pair among the label (slot 0) and the feature slots.
 

@@ -209,3 +209,15 @@ def score_saved_model_job(spark: SparkSession, root: str, lowest_year: int = 198
     metrics = _written(spark, job, folder).withColumn("report", F.lit("metrics"))
     reports = [spark.read.parquet(f"{folder}/reports/{r}").withColumn("report", F.lit(r)) for r in ("histogram", "profile")]
     return metrics.unionByName(reports[0], allowMissingColumns=True).unionByName(reports[1], allowMissingColumns=True)
+
+
+def unknown_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted year, with a range that holds nine times out of ten, of every line without a year."""
+    return training.predict_unknown_years(spark, root)
+
+
+def feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Save the elastic net of known years, load it again and measure what each feature adds."""
+    path = store.entry_path(fresh_folder(spark, "model-store"), "LinReg_known_years_0")
+    store.save_pipeline(training.fit_known_years(spark, root), path, overwrite=False)
+    return training.feature_importance(spark, root, path)

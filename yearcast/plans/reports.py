@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearcast.functions.lines import label_field
 from yearcast.functions.numbers import utc_day
-from yearcast.operators import comparisons, errors, labels, metrics, requests
+from yearcast.operators import comparisons, confidence, errors, labels, metrics, requests, trends
 from yearcast.plans import ingest
 from yearcast.plans.workspace import fresh_folder
 from yearcast.sources import lines as line_source
@@ -162,6 +162,40 @@ def scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.scoring_backlog(model_catalog(spark, root), read_table(spark, root, "record_scores"), due)
 
 
+def scores_as_delivered(spark: SparkSession, root: str) -> DataFrame:
+    """Every score judged by the delivery of its line that was in force when it was written."""
+    lines = line_source.classify_lines(read_table(spark, root, "test_lines"))
+    valid = F.when(F.col("reason").isNull(), F.col("label"))
+    return comparisons.scores_as_delivered(
+        read_table(spark, root, "record_scores"), lines.select("file_name", "line_no", "landed_at", valid.alias("label"))
+    )
+
+
+def metric_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: 95% confidence intervals of its mean absolute and root mean squared error, on known years."""
+    return confidence.metric_intervals(_scored_records(spark, root).where("label <> 0"), comparisons.RECORD)
+
+
+def interval_coverage_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and promised probability: how wide an interval around its predictions must be.
+
+    Lines with odd numbers set the width, those with even numbers check it.
+    """
+    return confidence.interval_coverage(_scored_records(spark, root).where("label <> 0"), F.col("line_no") % 2 != 0)
+
+
+def rolling_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and day: error quantiles over the last 28 days, from daily summaries that are written first."""
+    folder = fresh_folder(spark, "error-summaries")
+    trends.error_summaries(trends.daily(_scored(spark, root))).write.parquet(folder)
+    return trends.rolling_quantiles(spark.read.parquet(folder))
+
+
+def error_drift_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and day: whether its errors have risen lastingly above those of its first 28 days."""
+    return trends.drift_alarms(trends.daily(_scored(spark, root).where("label <> 0")))
+
+
 # Model store and scoring requests ----------------------------------------------
 
 
@@ -204,10 +238,11 @@ def score_saved_model_profiles(spark: SparkSession, root: str) -> DataFrame:
 def scan_labelled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every raw train line the loader accepts, as labelled vectors of any width.
 
-    Accepted and rejected line counts are logged when the caller's action completes.
+    Accepted and rejected line counts are logged when the caller's action completes, as a
+    warning if lines were rejected.
     """
     scanned, observation = line_source.scan_labelled(read_table(spark, root, "train_lines"))
-    line_source.log_when_observed(observation, "labelled scan of train lines")
+    line_source.report_when_observed(observation, "labelled scan of train lines")
     return scanned
 
 

@@ -17,8 +17,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearcast.operators import errors, metrics
+from yearcast.operators import confidence, errors, importance, metrics
 from yearcast.operators import models as M
+from yearcast.operators.forests import predictions_by_depth
 from yearcast.plans.workspace import ensure_checkpoint_dir
 from yearcast.sources import lines as line_source
 from yearcast.sources import store
@@ -245,35 +246,24 @@ def _run_candidates(candidates, fn, parallelism: int):
         return list(pool.map(fn, candidates))
 
 
-def forests_by_depth(
+def errors_by_depth(
     train_indexed: DataFrame,
     evaluate_on: DataFrame,
     depths: tuple[int, ...],
     seed: int,
     overrides: Mapping[str, Any] | None,
-    parallelism: int,
 ) -> dict[int, tuple[float | None, float | None]]:
     """(rmse, mae) on `evaluate_on` of one forest per depth limit, all else equal.
 
-    The deepest limit is fitted first. When its trees stop growing at depth A below that
-    limit, no limit above A cuts a node, so every such limit splits the same nodes in the
-    same order with the same random draws and yields that very forest; those depths reuse
-    it. A limit of A itself ends growth earlier, which can change the order and the draws,
-    so it is fitted like the shallower ones, as concurrent Spark jobs.
+    Only the deepest limit is fitted. A shallower forest is the same one with its trees cut at
+    that depth, so all limits are measured together in one pass.
     """
-
-    def fitted(depth: int):
-        return M.forest(seed, {**(overrides or {}), "maxDepth": depth}).fit(train_indexed)
-
-    def one(depth: int) -> tuple[int, tuple[float | None, float | None]]:
-        return depth, _metric_row(fitted(depth).transform(evaluate_on))
-
-    deepest = fitted(max(depths))
-    grown = max(tree.depth for tree in deepest.trees)
-    shared = _metric_row(deepest.transform(evaluate_on))
-    results = {d: shared for d in depths if d > grown or d == max(depths)}
-    results.update(dict(_run_candidates([d for d in depths if d not in results], one, parallelism)))
-    return results
+    model = M.forest(seed, {**(overrides or {}), "maxDepth": max(depths)}).fit(train_indexed)
+    found = evaluate_on.select("label", predictions_by_depth(model, evaluate_on, depths).alias("found"))
+    each = found.select("label", F.posexplode("found").alias("place", "prediction"))
+    rows = each.groupBy("place").agg(*metrics.metric_columns()).collect()
+    measured = {depths[r["place"]]: (r["rmse"], r["mae"]) for r in rows}
+    return {depth: measured.get(depth, (None, None)) for depth in depths}
 
 
 def depth_sweep(
@@ -283,21 +273,19 @@ def depth_sweep(
     threshold: float | None = GBT_THRESHOLD,
     seed: int = M.DEFAULT_SEED,
     overrides: Mapping[str, Any] | None = None,
-    parallelism: int = 4,
 ) -> DataFrame:
-    """One forest per depth on years above the threshold, each scored on the test lines.
+    """Test errors of a forest for every depth limit, on years above the threshold.
 
-    The indexing is fitted once and the indexed rows are persisted once; see
-    `forests_by_depth` for how candidates share work.
+    See `errors_by_depth` for how the limits share one fit.
     """
     train, test = load_splits(spark, root, threshold, for_trees=True)
     indexing = fit_indexed(train)
-    train_indexed, test_indexed = indexed_rows(indexing, train), indexed_rows(indexing, test)
+    train_indexed = indexed_rows(indexing, train)
     try:
-        results = forests_by_depth(train_indexed, test_indexed, depths, seed, overrides, parallelism)
+        results = errors_by_depth(train_indexed, indexing.transform(test), depths, seed, overrides)
     finally:
-        for df in (train, train_indexed, test_indexed):
-            df.unpersist()
+        train.unpersist()
+        train_indexed.unpersist()
     rows = [(d, *results[d]) for d in sorted(set(depths))]
     return spark.createDataFrame(rows, "depth int, rmse double, mae double")
 
@@ -332,25 +320,24 @@ def grid_search(
     ratio: float = TRAIN_RATIO,
     seed: int = M.DEFAULT_SEED,
     overrides: Mapping[str, Any] | None = None,
-    parallelism: int = 3,
     refit: bool = True,
 ) -> TuningResult:
     """Choose forest depth by validation RMSE on a seeded 80/20 split, then refit on all rows.
 
     The indexing is fitted on all training rows before splitting, so the validation share
-    holds no unseen category. Ties go to the earlier depth in the grid.
+    holds no unseen category. Ties go to the earlier depth in the grid. See `errors_by_depth`
+    for how the candidates share one fit.
     """
     train, _ = load_splits(spark, root, for_trees=True)
     indexing = fit_indexed(train)
     assigned = train_validation_split(train, ratio, seed)
     fit_part = indexed_rows(indexing, assigned.where(F.col("share") == "train"))
-    held_out = indexed_rows(indexing, assigned.where(F.col("share") == "validation"))
+    held_out = indexing.transform(assigned.where(F.col("share") == "validation"))
 
     try:
-        results = forests_by_depth(fit_part, held_out, depths, seed, overrides, parallelism)
+        results = errors_by_depth(fit_part, held_out, depths, seed, overrides)
     finally:
         fit_part.unpersist()
-        held_out.unpersist()
     rows = [(i, d, results[d][0]) for i, d in enumerate(depths)]
     ranked = sorted(rows, key=lambda r: (r[2] is None, r[2], r[0]))
     _, best_depth, best_rmse = ranked[0]
@@ -364,9 +351,15 @@ def grid_search(
     return TuningResult(candidates, best_depth, best_rmse, model, indexing)
 
 
-def forest_tuning_job(spark: SparkSession, root: str, seed: int = M.DEFAULT_SEED, parallelism: int = 3) -> JobResult:
+def forest_tuning_job(
+    spark: SparkSession,
+    root: str,
+    depths: tuple[int, ...] = TUNING_DEPTHS,
+    seed: int = M.DEFAULT_SEED,
+    overrides: Mapping[str, Any] | None = None,
+) -> JobResult:
     """Tune forest depth, refit the winner and report its test metrics; nothing is saved."""
-    tuned = grid_search(spark, root, seed=seed, parallelism=parallelism)
+    tuned = grid_search(spark, root, depths, seed=seed, overrides=overrides)
     test = line_source.valid_current_lines(spark, root, "test")
     scored_test = _score_test(tuned.model, test)
     summary = test_metrics(scored_test).select(
@@ -427,6 +420,38 @@ def score_saved_model(
     return JobResult(test_metrics(scored), reports, model, None, [scored])
 
 
+def fit_known_years(spark: SparkSession, root: str, overrides: Mapping[str, Any] | None = None) -> PipelineModel:
+    """The elastic net fitted to the training lines whose year is known."""
+    train, _ = load_splits(spark, root, 0.0)
+    model = M.fit(M.linear_pipeline(M.elastic_net(overrides)), train).model
+    train.unpersist()
+    return model
+
+
+def predict_unknown_years(spark: SparkSession, root: str, level: int = 90, overrides: Mapping[str, Any] | None = None) -> DataFrame:
+    """Predicted year of every line without one, in a range that holds with the promised probability.
+
+    The half width of the range is an order statistic of the model's errors on the test lines
+    with a known year; it is null if they are too few for the promise.
+    """
+    scored = M.score(fit_known_years(spark, root, overrides), line_source.valid_current_splits(spark, root))
+    scored = scored.select("split", *M.LINE_KEYS, "label", "prediction")
+    known = scored.where("split = 'test' and label > 0").select(F.lit(0).alias("all"), confidence.absolute_error().alias("error"))
+    n = F.lit(known.count()).cast("long")
+    ranks = spark.range(1).select(F.lit(0).alias("all"), F.lit(level).alias("name"), confidence.coverage_rank(F.lit(level), n).alias("k"))
+    half_width = confidence.order_statistics(known, ranks, "all", "error").select(F.col("found").alias("half_width"))
+    return scored.where("label = 0").crossJoin(F.broadcast(half_width)).select(
+        "split", *M.LINE_KEYS, "prediction",
+        (F.col("prediction") - F.col("half_width")).alias("lower"), (F.col("prediction") + F.col("half_width")).alias("upper"),
+    )
+
+
+def feature_importance(spark: SparkSession, root: str, model_path: str, seed: int = M.DEFAULT_SEED) -> DataFrame:
+    """Test error of a saved model after the values of each feature slot are shuffled, on known years."""
+    test = line_source.above(line_source.valid_current_lines(spark, root, "test"), 0.0)
+    return importance.slot_importance(store.load_pipeline(model_path), test, line_source.DEFAULT_WIDTH, M.LINE_KEYS, seed)
+
+
 def text_export_job(
     spark: SparkSession,
     train_folder: str,

@@ -8,6 +8,8 @@ local to one machine, so every executor and a restarted driver see the same file
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/yearcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def removed(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run made itself; one that is gone already is fine."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder as from `fresh_folder` that is deleted at the end of the block."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        removed(spark, folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD checkpointing (used by iterative MLlib learners) at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

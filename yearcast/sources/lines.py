@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -148,14 +149,23 @@ def load_text_export(spark: SparkSession, folder: str) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select("label", "features")
 
 
-def log_when_observed(observation: Observation, what: str) -> None:
-    """Log an observation's counts once the first action on the observed frame has run.
+def report_when_observed(observation: Observation, what: str, wait_seconds: float = 3600.0) -> None:
+    """Log the accepted and rejected counts of an observed scan once its first action has run.
 
-    The counts ride along with the caller's own action, so reporting them costs no pass.
+    Rejected lines make it a warning, which is shown unless logging is set up otherwise. The
+    counts ride along with the caller's own action, so reporting them costs no pass. A scan
+    that isn't run within `wait_seconds` isn't reported.
     """
 
     def wait_and_log() -> None:
-        LOG.info("%s: %s", what, observation.get)
+        until = time.monotonic() + wait_seconds
+        while not observation._jo.future().isCompleted():
+            if time.monotonic() > until:
+                return
+            time.sleep(0.2)
+        counts = observation.get
+        level = logging.WARNING if counts["rejected"] else logging.INFO
+        LOG.log(level, "%s: %d lines accepted, %d rejected", what, counts["accepted"], counts["rejected"])
 
     threading.Thread(target=wait_and_log, name=f"observe-{what}", daemon=True).start()
 
