@@ -1,4 +1,8 @@
+import gzip
 import io
+import re
+
+import pytest
 
 from yearcast.llm import warc
 from yearcast.llm.files import create
@@ -84,3 +88,22 @@ def test_gaps_are_reported_by_the_reader(spark, folder):
     found = warc.records(spark.createDataFrame([(path,)], "path string")).orderBy("start").collect()
     assert [r["gap"] is None for r in found] == [True, False, True, True]
     assert found[1]["end"] - found[1]["start"] == 13
+
+
+@pytest.mark.parametrize("digits", [14, 25, 5_000])
+@pytest.mark.parametrize("packed", [False, True])
+def test_records_behind_an_absurd_length_are_recovered(digits, packed):
+    """Made-up damage: the second of three records states a length of many digits."""
+    plain = [gzip.decompress(warc.record("response", f"urn:record:{i}", "http://a/", "2026-01-05T00:00:00Z", b"x" * 50)) for i in range(3)]
+    plain[1] = re.sub(rb"(?m)^Content-Length: \d+", b"Content-Length: " + b"9" * digits, plain[1], count=1)
+    archive = b"".join(map(gzip.compress, plain) if packed else plain)
+    found = list(warc.salvaged(io.BufferedReader(io.BytesIO(archive))))
+    assert [f[3].get("warc-record-id") for f in found if f[2] is None] == ["<urn:record:0>", "<urn:record:2>"]
+    assert sum(f[1] - f[0] for f in found) == len(archive)
+
+
+def test_a_very_long_head_is_read_to_its_end():
+    plain = gzip.decompress(warc.record("response", "urn:record:1", "http://a/", "2026-01-05T00:00:00Z", b"body"))
+    long = plain.replace(b"WARC-Type", b"X-Note: " + b"n" * (3 << 20) + b"\r\nWARC-Type", 1)
+    (found,) = warc.salvaged(io.BufferedReader(io.BytesIO(long)))
+    assert found[2] is None and found[4].endswith(b"body")

@@ -1,3 +1,5 @@
+import random
+
 from tests.llm.conftest import LONG, SENTENCE
 from yearcast.llm import contamination
 
@@ -34,3 +36,24 @@ def test_odd_and_no_rows(spark, docs, no_docs):
 
 def test_smaller_items_need_more_bins():
     assert contamination.load_of_bins(10) < contamination.load_of_bins(100)
+
+
+def test_items_of_any_length_equal_a_plain_search(spark):
+    """Made-up texts over few words, so that short items turn up by chance as well."""
+    draw = random.Random(8)
+    text = lambda n: " ".join(draw.choices([f"w{i}" for i in range(12)], k=n))
+    texts = {i: text(draw.choice([0, 1, 3, 4, 5, 30, 400])) for i in range(60)}
+    items = {n: text(n) for n in range(1, 61)}
+    for n, item in items.items():
+        texts[n % 60] += f" {item} " + text(5)
+    runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+    wanted = set()
+    for item, own in items.items():
+        for doc, found in texts.items():
+            size = min(5, len(own.split()))
+            shingles = runs(own.split(), size)
+            if len(shingles & runs(found.split(), size)) >= 0.8 * len(shingles):
+                wanted.add((doc, item))
+    table = lambda rows, name: spark.createDataFrame(list(rows.items()), f"{name} long, text string")
+    found = contamination.leaks(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == wanted and len(wanted) > 60

@@ -1,3 +1,6 @@
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ROWS
@@ -30,6 +33,43 @@ def test_forms_around_and_beside_an_article():
     assert main_text.main_text(f"<body><article>{letter}{article}</article></body>", model) == wanted
 
 
+@pytest.mark.parametrize(
+    "page, wanted",
+    [
+        ("<body><h1>Old roads</h1><p>They follow the ridge.</p><p>Carts used them until spring.</p></body>", "Old roads\n\nThey follow the ridge.\n\nCarts used them until spring."),
+        ("<table><tr><td><p>The well is forty feet deep.</p><p>It never runs dry.</p></td></tr></table>", "The well is forty feet deep.\n\nIt never runs dry."),
+        ("The tide turns at noon, and the boats come in with it.", "The tide turns at noon, and the boats come in with it."),
+        ("<article><p class=it's>One sentence here.</p><p>That's another one.</p></article>", "One sentence here.\n\nThat's another one."),
+        ("<article><p title='a > b'>Quoted signs stay inside.</p></article>", "Quoted signs stay inside."),
+    ],
+)
+def test_plain_pages_and_apostrophes(page, wanted):
+    assert main_text.main_text(page, main_text.default_model()) == wanted
+
+
+def test_time_grows_with_the_page_and_not_its_nesting():
+    took = {}
+    for n in (5_000, 50_000):
+        page = "<div>" * n + "</span></section>" * n + "<p>Deep text.</p>"
+        started = time.process_time()
+        main_text.parsed(page)
+        took[n] = time.process_time() - started
+    assert took[50_000] < 40 * took[5_000]
+
+
+def test_main_text_as_a_column(spark):
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, PAGE), (3, PAGE)], "page_id long, html string")
+    found = rows.select("page_id", main_text.extracted(F.col("html")).alias("text"))
+    assert [r["text"] != "" for r in found.orderBy("page_id").collect()] == [False, False, True, True]
+    assert found.where("text is null").count() == 0 and found.limit(0).collect() == []
+
+
+def test_marks_and_fractions_are_no_letters(spark):
+    network = language.trained(["abab cdcd", "xyxy zzzz"] * 4, ["a", "b"] * 4, epochs=1)
+    rows = spark.createDataFrame([("½ ² ① 7 _ !",), ("ab ½",)], "text string").select("text", language.predicted(network, F.col("text")).alias("p"))
+    assert {r["text"]: r["p"]["lang"] == "und" for r in rows.collect()} == {"½ ² ① 7 _ !": True, "ab ½": False}
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     model = main_text.Model({"tag p": 0.7, "tag div": -0.4, "any": 0.2}, {(0, 0): 0.9, (0, 1): -1.1, (1, 0): -0.3, (1, 1): 0.8})
     nodes, _ = main_text.parsed("<div><p>a</p><div><p>b</p></div></div><p>c</p>")

@@ -6,6 +6,9 @@ hash range is cut into; its sketch holds the smallest shingle hash of each bin.
 of bins is chosen so that a document containing an item misses all of the item's shingles
 with a probability below `MISS`. Documents whose sketch meets an item are then checked by
 the exact share of the item's shingles that they hold.
+
+An item of fewer words than a shingle is a single run of its own length. Runs of that length are
+looked up in a Bloom filter of such items, so they don't make the sketches larger.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.llm.rows import broadcast_if_small, pairs
+from yearcast.llm.url_rules import bloom_filter, may_hold
 from yearcast.plans.workspace import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -29,10 +33,10 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), OTHER_THAN_WORDS), lambda w: w != "")
 
 
-def shingles(words: str) -> Column:
-    """Distinct runs of five words, joined by spaces; a shorter text is one run."""
-    last = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
-    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " "))
+def shingles(words: str, length: int = SHINGLE_WORDS) -> Column:
+    """Distinct runs of `length` words, joined by spaces; a shorter text is one run."""
+    last = F.greatest(F.size(words) - length + 1, F.lit(1))
+    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(words, i, length), " "))
     return F.when(F.size(words) > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
@@ -68,28 +72,46 @@ def sketches(hashed: DataFrame, load: float, keep: list[str]) -> DataFrame:
     return ranked.select(*keep, F.explode(F.filter("hashes", first)).alias("hash"))
 
 
+def holders_of_short(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Ids of texts that may hold an item of fewer words than a shingle, in the column id.
+
+    Runs pass the filter where they are read, so only likely hits are shuffled.
+    """
+    keys = items.select(F.array_join("words", " ").alias("key")).distinct()
+    words, blocks = bloom_filter(keys, "key")
+    runs = F.flatten(F.array(*[shingles("words", n) for n in lengths]))
+    tried = texts.select("id", plain_words(F.col("text")).alias("words")).select("id", F.explode(runs).alias("key"))
+    return tried.where(may_hold(words, blocks, F.col("key"))).join(keys, "key", "left_semi").select("id")
+
+
 def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pairs of a document and a test item that it contains: the id, item_id, shared, of and containment.
 
     `items` has item_id and text. A document contains an item if it holds at least 0.8 of the
-    item's distinct runs of five words; case and punctuation don't count. Items without words
-    match nothing. Documents without an id can't be named and are left out; repeated rows of
+    item's distinct runs of five words, or all words in a row of an item with fewer; case and
+    punctuation don't count. Items without words match nothing. Documents without an id can't be named and are left out; repeated rows of
     an id count as one text, and an item listed twice under one id likewise.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    items = items.select("item_id", "text").where("item_id is not null")
-    item_hashes = shingle_hashes(items, F.col("text"), ["item_id"])
-    least = item_hashes.agg(F.min(F.nullif(F.size(F.array_distinct("hashes")), F.lit(0)))).first()[0] or 1
+    items = items.select("item_id", "text", plain_words(F.col("text")).alias("words")).where("item_id is not null and size(words) > 0")
+    long_items, short_items = items.where(F.size("words") >= SHINGLE_WORDS), items.where(F.size("words") < SHINGLE_WORDS)
+    item_hashes = shingle_hashes(long_items, F.col("text"), ["item_id"])
+    least = item_hashes.agg(F.min(F.size(F.array_distinct("hashes")))).first()[0] or 1
     wanted = item_hashes.select(F.explode("hashes").alias("hash")).distinct()
     found = sketches(shingle_hashes(texts, F.col("text"), ["id"]), load_of_bins(least), ["id"])
-    suspects = found.join(broadcast_if_small(wanted), "hash").select("id").distinct().checkpoint()
+    suspects = found.join(broadcast_if_small(wanted), "hash").select("id")
+    lengths = sorted(r[0] for r in short_items.select(F.size("words")).distinct().collect())
+    if lengths:
+        suspects = suspects.union(holders_of_short(texts, short_items, lengths))
+    suspects = suspects.distinct().checkpoint()
 
-    item_runs = items.select("item_id", plain_words(F.col("text")).alias("words")).select("item_id", F.explode(shingles("words")).alias("run")).distinct()
+    item_runs = items.select("item_id", F.explode(shingles("words")).alias("run")).distinct()
     sizes = item_runs.groupBy("item_id").agg(F.count("*").alias("of"))
     held = texts.join(broadcast_if_small(suspects), "id", "left_semi").select("id", plain_words(F.col("text")).alias("words"))
+    runs = F.array_distinct(F.flatten(F.array(shingles("words"), *[shingles("words", n) for n in lengths])))
     return (
-        held.select("id", F.explode(shingles("words")).alias("run"))
+        held.select("id", F.explode(runs).alias("run"))
         .join(broadcast_if_small(item_runs), "run")
         .groupBy("id", "item_id")
         .agg(F.count_distinct("run").alias("shared"))

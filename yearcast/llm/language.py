@@ -9,24 +9,25 @@ of multiplying embeddings.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearcast.llm.rows import drawn
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 EMBEDDED = 8
-# Training reads at most about this many documents of each language, and this much of each.
-SAMPLE_DOCS = 400
-SAMPLE_CHARS = 1_000
+# Training reads about this many documents of each language at most, as whole texts.
+SAMPLE_DOCS = 200
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
-OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
+OTHER_THAN_LETTERS = regex.compile(r"[^\p{L}]+")
 # Runs of three bytes are counted in this many places, a prime number.
 RUN_PLACES = 65_521
 FOLDS = 5
@@ -131,19 +132,12 @@ def _gradients(weights: list[np.ndarray], rows: np.ndarray, wanted: np.ndarray)
 def sampled(labelled: DataFrame, key: str, text_column: str = "text", label_column: str = "lang") -> list[tuple[str, str]]:
     """A bounded sample of labelled texts, as sorted pairs of label and text.
 
-    Of each language about `SAMPLE_DOCS` documents are drawn by a hash of `key`, and of each a
-    stretch of `SAMPLE_CHARS` characters. Rows without a text or label don't count.
+    Of each language about `SAMPLE_DOCS` documents are drawn by a hash of `key`. Rows without a
+    label or any letter don't count.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
-    rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if not counts:
-        return []
-    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.coalesce(*[F.when(F.col("label") == label, min(1.0, SAMPLE_DOCS / n)) for label, n in counts.items()])
-    start = F.pmod(F.xxhash64("key", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    sample = rows.where(draw < share).select("label", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "key")
-    return sorted(((r["label"], r["text"]) for r in sample.limit(2 * SAMPLE_DOCS * len(counts)).collect()))
+    sample = drawn(rows.where(F.col("text").rlike(r"\p{L}")), "key", "label", SAMPLE_DOCS)
+    return sorted((r["label"], r["text"]) for r in sample.select("label", "text").collect())
 
 
 def learned(labelled: DataFrame, key: str, text_column: str = "text", label_column: str = "lang") -> Network | None:

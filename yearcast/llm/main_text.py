@@ -13,7 +13,7 @@ import functools
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from importlib import resources
 
@@ -31,7 +31,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?P<close>>|\Z)|<(?=[a-zA-Z/])[^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?P<close>>|\Z)|<(?=[a-zA-Z/])[^>]*(?:>|\Z)",
     re.S,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -60,6 +60,12 @@ def parsed(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """
     nodes, blocks = [Node(-1, "#page", [])], []
     open_nodes, links, parts = [0], 0, []
+    open_tags: Counter[str] = Counter()
+
+    def close() -> str:
+        tag = nodes[open_nodes.pop()].tag
+        open_tags[tag] -= 1
+        return tag
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -82,6 +88,7 @@ def parsed(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag or not m["close"]:
+            nodes[0].labelled |= m[0].startswith("<!") and bool(LABEL.search(m[0]))
             continue
         if tag in INLINE:
             if tag == "a":
@@ -91,12 +98,12 @@ def parsed(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         flush()
         if m["end"]:
-            if any(nodes[i].tag == tag for i in open_nodes[1:]):
-                while nodes[open_nodes.pop()].tag != tag:
+            if open_tags[tag]:
+                while close() != tag:
                     pass
             continue
         while nodes[open_nodes[-1]].tag == "p" or nodes[open_nodes[-1]].tag in ENDS.get(tag, ()):
-            open_nodes.pop()
+            close()
         if tag in VOID:
             continue
         above = nodes[open_nodes[-1]]
@@ -109,6 +116,7 @@ def parsed(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             at = end.end() if end else len(page)
         elif not m["rest"].endswith("/"):
             open_nodes.append(len(nodes) - 1)
+            open_tags[tag] += 1
     if at < len(page):
         text(page[at:])
     flush()
@@ -173,7 +181,8 @@ def trained(pages: list[str], rounds: int = 150, rate: float = 0.3, shrink: floa
     """Model fitted to pages whose main elements carry the attribute ``data-main``.
 
     An element inside a marked one is main text too, unless it or one between them has
-    ``data-main=no``. Each round moves every weight towards
+    ``data-main=no``. In a declaration such as ``<!doctype html data-main>`` the attribute marks the
+    page itself, for text outside all elements. Each round moves every weight towards
     the difference between its observed and its expected count, scaled by past steps.
     """
     trees = [parsed(p)[0] for p in pages]
@@ -215,7 +224,7 @@ def main_text(page: str | None, model: Model) -> str:
 
 
 def extracted(html_column: Column, model: Model | None = None) -> Column:
-    """Main text of a column of pages."""
+    """Main text of a column of pages; empty for null and empty pages."""
     model = model or default_model()
 
     @F.pandas_udf("string")

@@ -11,11 +11,15 @@ are little-endian.
 
 from __future__ import annotations
 
+import json
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,21 +30,42 @@ from yearcast.plans.workspace import ensure_checkpoint_dir
 MAGIC = b"TOKCODE1"
 BLOCK_BITS = 512
 FILE_TOKENS = 1 << 23
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
+
+# Characters outside long-settled scripts: libraries may differ on which of them are letters.
+UNFAMILIAR = re.compile("[^\x20-\u086f\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
+# Below this, composing characters and cutting at white space change nothing in a word.
+BEYOND_LATIN = re.compile("[^\x20-\x7e\xa1-\u02ff]")
+# Byte-level vocabularies write printable bytes as the Latin-1 character and the others, in order,
+# as those from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 _encoders: dict[str, "Encoder"] = {}
 
 
 class Encoder:
-    """Ids of texts, remembering those of words.
+    """Ids of texts, remembering those of words and of the pieces that words are cut into.
 
     It is for tokenizers whose tokens never contain or depend on white space; the ids of a
-    text are then those of its words one after the other.
+    text are then those of its words one after the other. New words are normalized and cut
+    together, and only new pieces go through the vocabulary's merges.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Asking the tokenizer for its parts is slow, so they are kept.
+        self.normalizer, self.model = self.tokenizer.normalizer, self.tokenizer.model
+        parts = json.loads(self.tokenizer.to_str())
+        self.piece = piece_pattern(parts["pre_tokenizer"])
+        steps = (parts["normalizer"] or {}).get("normalizers", [])
+        self.lowers = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["pattern"] == {"Regex": r"\s+"}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = re.compile("|".join(re.escape(str(t.content)) for t in added) or r"(?!)", re.I)
+        # When one generation of words is full it becomes the older one, and what was that goes.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     @staticmethod
     def of(path: str) -> "Encoder":
@@ -52,15 +77,57 @@ class Encoder:
     def packed(self, text: str | None) -> bytes:
         """The ids of a text as unsigned 32-bit numbers; nothing for null."""
         words = (text or "").encode().split()
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word in new:
-                known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        if new := set(words).difference(self.known):
+            if len(self.known) + len(new) > KNOWN_WORDS:
+                self.known, self.older = {}, self.known
+                new = set(words)
+            for word in new.intersection(self.older):
+                self.known[word] = self.older[word]
+            self._learn(list(new.difference(self.older)))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the ids of new words."""
+        joined = b" ".join(words).decode()
+        plain = joined.lower() if self.lowers and not BEYOND_LATIN.search(joined) else self.normalizer.normalize_str(joined) if self.normalizer else joined
+        if plain.count(" ") != len(words) - 1 or self.piece is None or self.added.search(joined) or UNFAMILIAR.search(plain):
+            for word in words:
+                self.known[word] = _ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            return
+        known, pieces, tokenize, held, rest = self.known, self.pieces, self.model.tokenize, b"", iter(words)
+        for piece in self.piece.findall(plain):
+            if piece == " ":
+                known[next(rest)] = held
+                held = b""
+                continue
+            ids = pieces.get(piece)
+            if ids is None:
+                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = pieces[piece] = _ids([t.id for t in tokenize(letters)])
+            held += ids
+        for word in rest:
+            known[word] = held
+        if len(pieces) > KNOWN_WORDS:
+            pieces.clear()
+
+
+def piece_pattern(cutter: dict | None) -> regex.Pattern | None:
+    """What counts as a piece of a word, or as the space behind it, for vocabularies that keep the matches of one pattern and
+    write their bytes as letters; None for others, whose words are encoded as a whole."""
+    match cutter:
+        case {
+            "type": "Sequence",
+            "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ],
+        }:
+            return regex.compile(f"{pattern}| ")
+    return None
+
+
+def _ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def encoded(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -181,7 +248,8 @@ def documents(files: DataFrame) -> DataFrame:
                 crcs = [zlib.crc32(found.document(i).astype("<u4").tobytes()) for i in range(len(found.doc_ids))]
                 yield pd.DataFrame({"id": pd.array(found.doc_ids, "Int64"), "start": start + found.starts[:-1], "n_tokens": np.diff(found.starts), "ids_crc32": crcs})
 
-    spread = files.select("path", "start").repartition(F.xxhash64("path"))
+    # A task per file: without a number, tasks would be merged because the list of files is short.
+    spread = files.select("path", "start").repartition(max(1, files.count()), "path")
     return spread.mapInPandas(read, "id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -61,6 +61,12 @@ def bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     return whole.agg(F.transform(ordered, lambda b: b["bits"]).alias("blocks")), blocks
 
 
+def may_hold(words: DataFrame, blocks: int, key: Column) -> Column:
+    """Whether a filter from `bloom_filter` may hold a key; false only if it doesn't."""
+    bits = _bits(key)
+    return F.get(words.scalar(), _block(key, blocks)).bitwiseAND(bits) == bits
+
+
 def judged(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """Verdict on every URL: the id, host, path, rule and verdict.
 
@@ -75,7 +81,7 @@ def judged(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", url_co
         F.concat(F.col("host"), F.lit("\n"), F.coalesce("path", F.lit(""))).alias("key"),
         F.length(F.coalesce("path", F.lit(""))).alias("path_length"),
         "verdict",
-    ).where("key is not null")
+    ).where(F.col("key").isNotNull() & ~F.startswith("key", F.lit("\0")))
     listed = listed.groupBy("key", "rule", "path_length").agg(F.max("verdict").alias("verdict"))
     # Distinct lengths are at most as many as the longest rule has characters.
     lengths = sorted(r[0] for r in listed.select("path_length").distinct().collect())
@@ -95,11 +101,11 @@ def judged(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", url_co
         .withColumn("starts", F.array_compact(F.array(*starts)) if starts else F.array().cast("array<string>"))
         .withColumn("keys", F.flatten(F.transform("suffixes", lambda s: F.transform("starts", lambda p: F.concat(s, F.lit("\n"), p)))))
     )
-    # One candidate without a key per URL keeps those that fit no rule.
-    tried = candidates.select("row", "id", "host", "path", F.explode(F.array_append("keys", F.lit(None).cast("string"))).alias("key"))
-    bits = _bits(F.col("key"))
-    in_filter = F.get(words.scalar(), _block(F.col("key"), blocks)).bitwiseAND(bits) == bits
-    hits = tried.where(F.col("key").isNull() | in_filter)
+    # One key per URL that no rule has keeps those that fit none; as it is the URL's own, such keys
+    # spread over all tasks.
+    own = F.concat(F.lit("\0"), F.col("row").cast("string"))
+    tried = candidates.select("row", "id", "host", "path", F.explode(F.array_append("keys", own)).alias("key"))
+    hits = tried.where(F.startswith("key", F.lit("\0")) | may_hold(words, blocks, F.col("key")))
     best = F.max(
         F.when(F.col("rule").isNotNull(), F.struct(F.length("rule").alias("length"), (-F.col("path_length")).alias("host_length"), "rule", "verdict"))
     )

@@ -26,8 +26,8 @@ from yearcast.plans.workspace import ensure_checkpoint_dir
 
 ARCHIVE_BYTES = 512 * 2**20
 CHUNK = 1 << 14
-MAX_HEAD = 1 << 20
 STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 ID = "urn:record:"
 
@@ -83,22 +83,33 @@ def _member(source: io.BufferedReader, at: int) -> tuple[bytes, int]:
 
 def _plain(source: io.BufferedReader, at: int) -> tuple[bytes, int]:
     """The uncompressed record at a place, by its stated length, and where it ends."""
+    size = source.seek(0, io.SEEK_END)
     source.seek(at)
-    raw = b""
-    while b"\r\n\r\n" not in raw:
+    raw, seen = bytearray(), 0
+    while (end := raw.find(b"\r\n\r\n", max(0, seen - 3))) < 0:
+        if VERSION_LINE.search(raw, max(1, seen - 10)):
+            raise Damaged("another record starts inside the head")
+        seen = len(raw)
         chunk = source.read(CHUNK)
-        if not chunk or len(raw) > MAX_HEAD:
+        if not chunk:
             raise Damaged("the head has no end")
         raw += chunk
-    size = raw.index(b"\r\n\r\n") + 4
-    length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", raw[:size])
-    if not length:
-        raise Damaged("no valid length")
-    end = at + size + int(length[1]) + 4
+    head = end + 4
+    length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", raw[:head])
+    end = at + head + _length(length[1].decode() if length else "", size - at - head) + 4
     source.seek(at)
     return source.read(end - at), end
 
 
+def _length(stated: str, most: int) -> int:
+    """A stated length; damaged if it isn't a number or more than the bytes that are left."""
+    if not stated.isascii() or not stated.isdigit():
+        raise Damaged("no valid length")
+    if len(stated.lstrip("0")) > 18 or int(stated) > most:
+        raise Damaged("the stated length is more than what is left")
+    return int(stated)
+
+
 def _fields(lines: bytes) -> dict[str, str]:
     """Fields of head lines, with names in lower case."""
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n"))}
@@ -115,10 +126,8 @@ def read_record(source: io.BufferedReader, at: int) -> tuple[dict[str, str], byt
     if any(REQUIRED <= _fields(head[m.end() :]).keys() for m in re.finditer(rb"WARC/1\.[01]\r\n", head) if m.start()):
         raise Damaged("another record starts inside the head")
     fields = _fields(head.partition(b"\r\n")[2])
-    length = fields.get("content-length", "")
-    if not found or not length.isascii() or not length.isdigit():
-        raise Damaged("no valid length")
-    block, marks = rest[: int(length)], rest[int(length) :]
+    length = _length(fields.get("content-length", "") if found else "", len(rest))
+    block, marks = rest[:length], rest[length:]
     if marks != b"\r\n\r\n":
         raise Damaged("the stated length doesn't fit")
     stated = fields.get("warc-block-digest", "")
@@ -225,7 +234,7 @@ def records(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                         kind = head.get("warc-type")
                         length, sha = len(body), digest(body)
                         if kind == "revisit":
-                            stated = re.search(rb"(?i)\ncontent-length:[ \t]*(\d+)", http)
+                            stated = re.search(rb"(?i)\ncontent-length:[ \t]*0*(\d{1,18})(?!\d)", http)
                             length, sha = int(stated[1]) if stated else None, head.get("warc-payload-digest", "").removeprefix("sha1:")
                         plain = lambda name: head[name].strip("<>") if name in head else None
                         rows.append((path, start, end, gap, kind, plain("warc-record-id"), plain("warc-target-uri"), plain("warc-refers-to"), None if gap else length, None if gap else sha, body if with_payload and not gap else None))
