@@ -81,8 +81,9 @@ class Encoder:
             if len(self.known) + len(new) > KNOWN_WORDS:
                 self.known, self.older = {}, self.known
                 new = set(words)
-            for word in new.intersection(self.older):
-                self.known[word] = self.older[word]
+            for word in new:
+                if word in self.older:
+                    self.known[word] = self.older[word]
             self._learn(list(new.difference(self.older)))
         return b"".join(map(self.known.__getitem__, words))
 
