@@ -30,7 +30,9 @@ from yearcast.plans.workspace import ensure_checkpoint_dir
 MAGIC = b"TOKCODE1"
 BLOCK_BITS = 512
 FILE_TOKENS = 1 << 23
-KNOWN_WORDS = 1 << 18
+# Pieces are far fewer than words, so remembering many saves more.
+KNOWN_WORDS = 1 << 17
+KNOWN_PIECES = 1 << 19
 
 # Characters outside long-settled scripts: libraries may differ on which of them are letters.
 UNFAMILIAR = re.compile("[^\x20-\u086f\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
@@ -41,6 +43,8 @@ BEYOND_LATIN = re.compile("[^\x20-\x7e\xa1-\u02ff]")
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
+PACKERS = [struct.Struct(f"<{n}I").pack for n in range(32)]
+
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -60,8 +64,7 @@ class Encoder:
         self.piece = piece_pattern(parts["pre_tokenizer"])
         steps = (parts["normalizer"] or {}).get("normalizers", [])
         self.lowers = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["pattern"] == {"Regex": r"\s+"}
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.added = re.compile("|".join(re.escape(str(t.content)) for t in added) or r"(?!)", re.I)
+        self.added = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         # When one generation of words is full it becomes the older one, and what was that goes.
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
@@ -90,8 +93,10 @@ class Encoder:
     def _learn(self, words: list[bytes]) -> None:
         """Add the ids of new words."""
         joined = b" ".join(words).decode()
-        plain = joined.lower() if self.lowers and not BEYOND_LATIN.search(joined) else self.normalizer.normalize_str(joined) if self.normalizer else joined
-        if plain.count(" ") != len(words) - 1 or self.piece is None or self.added.search(joined) or UNFAMILIAR.search(plain):
+        latin = (joined.isascii() and joined.isprintable()) or not BEYOND_LATIN.search(joined)
+        plain = joined.lower() if self.lowers and latin else self.normalizer.normalize_str(joined) if self.normalizer else joined
+        special = any(t in joined or t in plain for t in self.added)
+        if special or self.piece is None or plain.count(" ") != len(words) - 1 or (not latin and UNFAMILIAR.search(plain)):
             for word in words:
                 self.known[word] = _ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
             return
@@ -108,7 +113,7 @@ class Encoder:
             held += ids
         for word in rest:
             known[word] = held
-        if len(pieces) > KNOWN_WORDS:
+        if len(pieces) > KNOWN_PIECES:
             pieces.clear()
 
 
@@ -128,7 +133,7 @@ def piece_pattern(cutter: dict | None) -> regex.Pattern | None:
 
 
 def _ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return PACKERS[len(ids)](*ids) if len(ids) < len(PACKERS) else np.array(ids, "<u4").tobytes()
 
 
 def encoded(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
