@@ -251,7 +251,9 @@ def documents(files: DataFrame) -> DataFrame:
             for path, start in zip(batch["path"], batch["start"]):
                 with opened(path) as source:
                     found = TokenFile(source.read())
-                crcs = [zlib.crc32(found.document(i).astype("<u4").tobytes()) for i in range(len(found.doc_ids))]
+                ids = memoryview(found.tokens(0, int(found.starts[-1])).astype("<u4").tobytes())
+                ends = (4 * found.starts).tolist()
+                crcs = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
                 yield pd.DataFrame({"id": pd.array(found.doc_ids, "Int64"), "start": start + found.starts[:-1], "n_tokens": np.diff(found.starts), "ids_crc32": crcs})
 
     # A task per file: without a number, tasks would be merged because the list of files is short.
