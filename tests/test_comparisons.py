@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -61,3 +62,37 @@ def test_penalty_with_lowest_validation_error_is_chosen(spark, sf0001):
     assert all(r["test_mae"] <= r["test_rmse"] for r in rows)
     chosen = [r for r in rows if r["chosen"]]
     assert len(chosen) == 1 and chosen[0]["cv_rmse"] == min(r["cv_rmse"] for r in rows)
+
+
+def made_up_scores(spark):
+    """Scores of three made-up models: a scored line 1 twice, and the same score of b was written twice."""
+    at = lambda day: datetime(2026, 1, day)
+    rows = [
+        ("a_1_0", "f", 1, 1000.0, at(1)), ("a_1_0", "f", 1, 1992.0, at(3)), ("a_1_0", "f", 2, 2003.0, at(3)), ("a_1_0", "g", 1, 1980.0, at(3)),
+        ("b_1_1990", "f", 1, 1996.0, at(3)), ("b_1_1990", "f", 1, 1996.0, at(3)), ("b_1_1990", "f", 2, 2001.0, at(3)), ("b_1_1990", "f", 3, None, at(3)),
+        ("c_1_0", "f", 2, float("inf"), at(3)), ("c_1_0", "h", 9, 1990.0, at(3)),
+    ]
+    return spark.createDataFrame(rows, "model string, file_name string, line_no bigint, prediction double, scored_at timestamp")
+
+
+def test_paired_and_blended_errors_of_records_scored_again(spark):
+    lines = spark.createDataFrame([("f", 1, 1990.0), ("f", 2, 2000.0), ("f", 3, 2000.0), ("g", 1, 1980.0)], "file_name string, line_no bigint, label double")
+    scored = comparisons.scored_records(made_up_scores(spark), lines)
+    # Errors on lines 1 and 2 of f: 2 and 3 for a, 6 and 1 for b.
+    (pair,) = comparisons.paired_errors(scored).collect()
+    assert tuple(pair)[:4] == ("a_1_0", "b_1_1990", 2, -1.0) and math.isclose(pair["stddev_difference"], math.sqrt(18))
+    # The blends of these lines are 1994 and 2002; only a scored g.
+    found = {r["model"]: tuple(r)[1:] for r in comparisons.blend_report(scored).collect()}
+    assert set(found) == {"a_1_0", "b_1_1990"}
+    assert np.allclose(found["a_1_0"], (3, 5 / 3, math.sqrt(13 / 3), 2, math.sqrt(20 / 3)))
+    assert np.allclose(found["b_1_1990"], (2, 3.5, math.sqrt(37 / 2), 3, math.sqrt(10)))
+
+
+def test_backlog_counts_lines_never_scored_and_lines_delivered_again(spark):
+    landed = [("f", 1, 1990.0, 4), ("f", 2, 2000.0, 2), ("f", 3, 2000.0, 2), ("g", 1, 1980.0, 2)]
+    lines = spark.createDataFrame([(f, n, y, datetime(2026, 1, d)) for f, n, y, d in landed], "file_name string, line_no bigint, label double, landed_at timestamp")
+    models = [("a_1_0", True, 0), ("b_1_1990", True, 1990), ("new_1_0", True, 0), ("notes", False, None)]
+    catalog = spark.createDataFrame(models, "dir_name string, is_model boolean, split_year int")
+    found = {tuple(r) for r in comparisons.scoring_backlog(catalog, made_up_scores(spark), lines).collect()}
+    # a scored line 1 of f before it was delivered again; b isn't due for years up to 1990.
+    assert found == {("a_1_0", "f", 3, 1, 1), ("b_1_1990", "f", 2, 1, 0), ("new_1_0", "f", 3, 3, 0), ("new_1_0", "g", 1, 1, 0)}

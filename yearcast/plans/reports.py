@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearcast.functions.lines import label_field
 from yearcast.functions.numbers import utc_day
-from yearcast.operators import comparisons, confidence, errors, labels, metrics, requests, trends
+from yearcast.operators import comparisons, confidence, ensembles, errors, labels, metrics, requests, trends
 from yearcast.plans import ingest
 from yearcast.plans.workspace import fresh_folder
 from yearcast.sources import lines as line_source
@@ -155,6 +155,16 @@ def blended_model_report(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.blend_report(_scored_records(spark, root))
 
 
+def stacked_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: its weight in the best blend of all, learned on lines with odd numbers and checked on the others."""
+    return ensembles.stacked_report(_scored_records(spark, root).where("label <> 0"), F.col("line_no") % 2 != 0)
+
+
+def calibrated_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: its errors on lines with even numbers, before and after its bias on the others is taken out."""
+    return ensembles.calibrated_report(_scored_records(spark, root).where("label <> 0"), F.col("line_no") % 2 != 0)
+
+
 def scoring_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per saved model and test file: lines that were never scored or were delivered again since."""
     lines = line_source.classify_lines(line_source.current_lines(read_table(spark, root, "test_lines")))
