@@ -3,6 +3,10 @@
 The stages in `STAGES` run in order. Each gets what the one before it kept, decides about
 every document, and returns the kept ones with all their columns; the last one returns the
 batch of each document instead.
+
+A null text counts as an empty one, which the quality rules reject. Repeated rows share every
+verdict until the near-duplicate stage keeps one of them. Documents without an id are decided
+about by their text. Without documents every stage returns no rows.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from yearcast.plans.workspace import fresh_folder
 
 KEY = "_row_key"
 
+
 def row_key() -> Column:
     """What tells a document's row from others: its id and text, so only exact repeats share it.
 
