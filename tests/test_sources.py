@@ -96,3 +96,17 @@ def test_ingest_writes_partitioned_table_and_quarantine(spark, sf001):
     assert sorted(ingest.read_labelled_table(spark, out.labelled).collect()) == before
     quarantine = spark.read.parquet(out.quarantine)
     assert quarantine.count() > 0 and quarantine.where("reason IS NULL").count() == 0
+
+
+def test_changes_between_deliveries_of_a_file(spark):
+    """Made-up deliveries: the second adds, drops, relabels and breaks lines; the third brings one back."""
+    at = lambda day: dt.datetime(2026, 1, day)
+    first = [("f", 1, "1990,1,2", at(1)), ("f", 2, "1991,1,2", at(1)), ("f", 3, "1992,1,2", at(1)), ("f", 4, "1993,1,2", at(1)), ("f", 5, "?", at(1))]
+    second = [("f", 1, "1990,1,2", at(2)), ("f", 2, "1999,1,2", at(2)), ("f", 3, "1992,1", at(2)), ("f", 5, "1994,1,2", at(2)), ("f", 6, "1995,1,2", at(2))]
+    third = [("f", 1, "1990,1,2.5", at(3)), ("f", 4, "1993,1,2", at(3))]
+    rows = [*first, *second, *second[:2], *third, ("once", 1, "1990,1,2", at(1))]
+    lines = spark.createDataFrame([("train", *r) for r in rows], "split string, file_name string, line_no long, line string, landed_at timestamp")
+    found = sorted(tuple(r)[2:] for r in ingest.delivery_changes(lines, width=2).collect())
+    # landed_at, delivery, then lines, added, removed, changed, relabelled, broken, repaired
+    assert found == [(at(2), 2, 5, 1, 1, 3, 1, 1, 1), (at(3), 3, 2, 1, 4, 1, 0, 0, 0)]
+    assert ingest.delivery_changes(lines.limit(0), width=2).collect() == []

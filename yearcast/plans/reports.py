@@ -297,6 +297,11 @@ def file_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return ingest.file_arrival_lateness(spark, root)
 
 
+def delivery_changes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per file delivered again: lines added, removed, changed, relabelled, broken and repaired."""
+    return ingest.delivery_changes(line_source.read_both_splits(spark, root))
+
+
 def dedupe_redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     """Latest delivery of every train line, written out and read back."""
     return ingest.write_deduped(spark, root, "train", fresh_folder(spark, "deduped-train-lines"))
