@@ -35,9 +35,11 @@ def test_texts_in_an_unlearned_language_are_dropped(spark, tmp_path):
     rows = [(1000 * n + i, text(lang, i), lang) for n, lang in enumerate(parts) for i in range(60)]
     others = ["Vanha mylly joen rannalla ei ole pyörinyt pitkän talven suuren tulvan jälkeen. ", "Stary młyn nad rzeką nie obracał się od czasu wielkiej powodzi. ", "Старая мельница у реки не вращалась со времени наводнения. "]
     rows += [(5000 + i, other * 4, None) for i, other in enumerate(others)]
+    rows += [(5100, others[0] * 90, None), (6000, " ".join(text(lang, i) for lang in parts for i in range(100, 112)), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, str(tmp_path)).collect()}
-    assert kept == {i for i, _, lang in rows if lang}
+    # The last text is half in one and half in the other learned language.
+    assert kept == {i for i, _, lang in rows if lang} | {6000}
 
 
 def test_a_corpus_without_language_labels_is_an_error(spark, tmp_path):

@@ -30,6 +30,8 @@ LETTER = regex.compile(r"\p{L}")
 OTHER_THAN_LETTERS = regex.compile(r"[^\p{L}]+")
 # Runs of three bytes are counted in this many places, a prime number.
 RUN_PLACES = 65_521
+# A text may change between learned languages after so many runs.
+PIECE = 256
 FOLDS = 5
 
 
@@ -164,9 +166,15 @@ class Familiarity:
     least: tuple[float, ...]
 
     def known(self, text: str) -> bool:
-        """Whether the text is as common in one of the languages as its own documents are."""
+        """Whether the text is as common in the languages as their own documents are.
+
+        Each piece counts by the language that suits it best, so a text in several of them is known.
+        """
         runs = byte_runs(text)
-        return any(logs[runs].mean() >= least for logs, least in zip(self.logs, self.least))
+        starts = np.arange(0, len(runs), PIECE)
+        sizes = np.diff(np.append(starts, len(runs)))
+        margins = [np.add.reduceat(logs[runs], starts) - least * sizes for logs, least in zip(self.logs, self.least)]
+        return bool(margins) and float(np.max(margins, axis=0).sum()) >= 0
 
 
 def familiarity(sample: list[tuple[str, str]]) -> Familiarity:
