@@ -6,6 +6,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from yearcast.operators import forests
@@ -175,6 +177,33 @@ def test_cut_forest_equals_shallower_fits(spark, sf0001):
         assert off[0] < 1e-9 and off[1] > 0
 
 
+def test_forest_does_not_depend_on_how_its_trees_are_parted(spark, sf0001):
+    train, test = training.load_splits(spark, sf0001, threshold=1980.0, for_trees=True)
+    indexing = training.fit_indexed(train)
+    train, test = indexing.transform(train), indexing.transform(test)
+    depths = (0, 1, 4, 12)
+    grown = lambda rows: forests.grown(train, M.INDEXED_COL, "label", 3, 12, 32, 5, rows_per_part=rows)
+    whole, parted = grown(None), grown(30)
+    assert whole.parts.count() == 3 < parted.parts.count()
+    assert [t.numNodes for t in whole.trees] == [t.numNodes for t in parted.trees]
+    expected = test.select("label", forests.predictions_by_depth(whole, test, depths).alias("found"))
+    for model in (whole, parted):
+        found = forests.scores_by_depth(model, test, depths)
+        rows = lambda df: np.array(sorted((r["label"], *r["found"]) for r in df.collect()))
+        assert np.allclose(rows(found), rows(expected))
+
+
+def test_forest_is_as_good_as_mllibs(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 6))  # made-up records
+    y = 3 * x[:, 0] + x[:, 1] * x[:, 2] + (x[:, 3] > 0) + rng.normal(size=3000) / 4
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], [M.INDEXED_COL, "label"])
+    train, test = rows.where("label * 1000 % 5 >= 1 or label < 0").persist(), rows.where("not (label * 1000 % 5 >= 1 or label < 0)")
+    settings = {"numTrees": 30, "maxDepth": 12, "seed": 3, "featuresCol": M.INDEXED_COL}
+    ours, mllibs = (_rmse(kind(**settings).fit(train).transform(test)) for kind in (forests.Forest, RandomForestRegressor))
+    assert ours < 1.05 * mllibs
+
+
 def test_depth_sweep_has_a_row_per_depth(spark, sf0001):
     rows = training.depth_sweep(spark, sf0001, depths=(1, 4, 2), overrides={"numTrees": 3}).collect()
     assert [r["depth"] for r in rows] == [1, 2, 4] and all(0 < r["mae"] <= r["rmse"] for r in rows)
