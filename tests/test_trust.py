@@ -169,3 +169,20 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     for i, r in found.items():
         assert r["distance"] == pytest.approx(apart[i, r["train_line_no"] % 700], abs=1e-9) and r["distance"] <= 0.25
     assert near_records.near_copies(table(test), table([]), comparisons.RECORD).collect() == []
+
+
+def test_near_copies_read_the_training_records_once(spark):
+    rows = [("f", i, [float(i), float(i % 3), 5.0]) for i in (0, 1, 1, 2, 3, 4)]  # made-up records
+    records = spark.createDataFrame(rows, "file_name string, line_no bigint, features array<double>")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def read(features):
+        seen.add(1)
+        return features
+
+    near_records.near_copies(records, records.withColumn("features", read("features")), comparisons.RECORD).collect()
+    assert seen.value == len(rows)
+    counted = records.groupBy("features").agg(F.count(F.lit(1)).alias("times"))
+    expected = np.array([r[2] for r in rows]).std(axis=0, ddof=1)
+    assert near_records.spreads(counted) == pytest.approx(np.where(expected == 0, 1, expected))
