@@ -7,10 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from yearcast.operators import forests
+from yearcast.operators import boosting, forests
 from yearcast.operators import models as M
 from yearcast.plans import training
 from yearcast.plans.workspace import fresh_folder
@@ -204,6 +204,26 @@ def test_forest_is_as_good_as_mllibs(spark):
     assert ours < 1.05 * mllibs
 
 
+def _made_up_steps(spark):
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 20, size=(2000, 5)).astype(float)  # made-up records
+    y = 3 * x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(size=2000)
+    return spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], [M.INDEXED_COL, "label"]).repartition(3).persist()
+
+
+def test_boosted_trees_from_sums_equal_mllibs(spark, monkeypatch):
+    rows = _made_up_steps(spark)
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 300)
+    settings = {"maxIter": 8, "maxDepth": 4, "stepSize": 0.2, "seed": 3, "featuresCol": M.INDEXED_COL}
+    ours, mllibs = (kind(**settings).fit(rows) for kind in (boosting.BoostedTrees, GBTRegressor))
+    assert isinstance(ours, forests.ForestModel) and len(ours.trees) == 8
+    found = mllibs.transform(ours.transform(rows).withColumnRenamed("prediction", "ours"))
+    off = found.agg(F.max(F.abs(F.col("ours") - F.col("prediction"))), F.count("ours")).first()
+    assert off[0] < 1e-6 and off[1] == 2000
+
+
 def test_depth_sweep_has_a_row_per_depth(spark, sf0001):
     rows = training.depth_sweep(spark, sf0001, depths=(1, 4, 2), overrides={"numTrees": 3}).collect()
     assert [r["depth"] for r in rows] == [1, 2, 4] and all(0 < r["mae"] <= r["rmse"] for r in rows)
