@@ -224,6 +224,19 @@ def test_boosted_trees_from_sums_equal_mllibs(spark, monkeypatch):
     assert off[0] < 1e-6 and off[1] == 2000
 
 
+def test_boosted_trees_from_sums_are_saved_once_by_their_job(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    job = lambda: training.boosted_trees_job(spark, sf0001, f"{tmp_path}/store", overrides={"maxIter": 3, "maxDepth": 2})
+    done = job()
+    assert isinstance(done.model.stages[-1], forests.ForestModel)
+    _, test = training.load_splits(spark, sf0001, threshold=1980.0)
+    reloaded = store.load_pipeline(f"{tmp_path}/store/{done.model_name}")
+    before, after = (M.predictions(model, test).orderBy("file_name", "line_no").collect() for model in (done.model, reloaded))
+    assert before == after and len(before) == done.summary.first()["n_test"]
+    with pytest.raises(Exception, match="already exists"):
+        job()
+
+
 def test_depth_sweep_has_a_row_per_depth(spark, sf0001):
     rows = training.depth_sweep(spark, sf0001, depths=(1, 4, 2), overrides={"numTrees": 3}).collect()
     assert [r["depth"] for r in rows] == [1, 2, 4] and all(0 < r["mae"] <= r["rmse"] for r in rows)
