@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
@@ -193,6 +194,29 @@ def test_forest_does_not_depend_on_how_its_trees_are_parted(spark, sf0001):
         assert np.allclose(rows(found), rows(expected))
 
 
+def test_larger_side_of_a_split_needs_no_rows(spark):
+    x = np.random.default_rng(3).integers(0, 8, (300, 4))
+    made = [(1990.0 + 3 * a + b * b - c, Vectors.dense(a, b, c, d)) for a, b, c, d in x.tolist()]
+    rows = spark.createDataFrame(made, ["label", "x"])
+    cuts = forests.cut_points(rows, "x", 32)
+    growth = forests.Growth(5, 1, 6, 4, 32, 1e-9)
+    single = lambda: forests.Top(forests.Tree(*(np.array([v]) for v in (-1, 0, 0, 1990.0))), drawn=[300])
+    splits = lambda top, some, family, above=None: forests._large_splits(
+        forests.binned(some, "x", cuts, "label"), growth, [top], {0: [family]}, 1990, above
+    )
+    root, top = forests.Family(-1, 0, -1, (0,)), single()
+    above = splits(top, rows, root)
+    first = above.first()
+    top.split(0, first["feature"], first["cut"], [(first["w0"], first["v0"]), (first["w1"], first["v1"])])
+    smaller = 1 + int(first["w1"] < first["w0"])
+    goes_left = vector_to_array("x")[first["feature"]] <= float(cuts[first["feature"], first["cut"]])
+    few, many = (rows.where(goes_left == F.lit(smaller == side)) for side in (1, 2))
+    found = splits(top, few, forests.Family(0, smaller, 3 - smaller, (3 - smaller,)), above).first()
+    expected = splits(single(), many, root).first()
+    assert 0 < few.count() <= many.count() and found["node"] == 3 - smaller and found["feature"] >= 0
+    assert found[3:] == expected[3:]
+
+
 def test_forest_is_as_good_as_mllibs(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 6))  # made-up records
